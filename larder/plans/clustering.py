@@ -17,6 +17,7 @@ released at the end; every report is at most k rows or n rows per cluster.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -468,37 +469,43 @@ def run_grid_over(
     params: DataFrame,
     output_dir: str,
     input_name: str = PRODUCTS,
+    parallel_runs: int = 4,
 ) -> list[tuple]:
     """Run the job once per ``run_id, k, sample_fraction, seed`` row of
     ``params`` (a small configuration table), each saving its model and record
-    under ``<output_dir>/<run_id>``.  The input is cleaned once and the clean
-    rows are persisted for all runs."""
+    under ``<output_dir>/<run_id>``.
+
+    The input is cleaned once and the clean rows are persisted for all runs.
+    Runs are independent Spark jobs, submitted ``parallel_runs`` at a time so
+    their small stages share the executors.
+    """
     prepared = prepare_products(products, NUTRITION, input_name)
     prepared.clean_rows = prepared.clean_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    try:
-        for p in params.select("run_id", "k", "sample_fraction", "seed").orderBy("run_id").collect():
-            try:
-                run = run_clustering(
-                    products,
-                    f"{output_dir}/{p.run_id}",
-                    k=p.k,
-                    seed=p.seed,
-                    sample_fraction=p.sample_fraction,
-                    run_id=p.run_id,
-                    input_name=input_name,
-                    prepared=prepared,
-                )
-                training_rows, clusters, score = run.record["rows_for_training"], run.clusters, run.record["silhouette"]
-            except TooFewRowsError:
-                training = sampling.sample_bernoulli(prepared.clean_rows, p.sample_fraction, p.seed)
-                training_rows, clusters, score = training.count(), None, None
-            results.append(
-                (p.run_id, p.k, p.sample_fraction, p.seed, prepared.rows_after_cleaning, training_rows, clusters, score)
+
+    def one(p) -> tuple:
+        try:
+            run = run_clustering(
+                products,
+                f"{output_dir}/{p.run_id}",
+                k=p.k,
+                seed=p.seed,
+                sample_fraction=p.sample_fraction,
+                run_id=p.run_id,
+                input_name=input_name,
+                prepared=prepared,
             )
+            training_rows, clusters, score = run.record["rows_for_training"], run.clusters, run.record["silhouette"]
+        except TooFewRowsError:
+            training = sampling.sample_bernoulli(prepared.clean_rows, p.sample_fraction, p.seed)
+            training_rows, clusters, score = training.count(), None, None
+        return (p.run_id, p.k, p.sample_fraction, p.seed, prepared.rows_after_cleaning, training_rows, clusters, score)
+
+    try:
+        grid = params.select("run_id", "k", "sample_fraction", "seed").orderBy("run_id").collect()
+        with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+            return list(pool.map(one, grid))
     finally:
         prepared.clean_rows.unpersist()
-    return results
 
 
 def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,12 +36,17 @@ def write_report(df: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a report written by :func:`write_report` with its schema."""
+    """Read a report written by :func:`write_report` with its schema.
+
+    An unquoted empty field is NULL and a quoted one (``""``) the empty
+    string: the parser hands unquoted empties over as the NUL character,
+    which no report text contains, and that marker is read as NULL.
+    """
     reader = spark.read.schema(schema)
     for key, value in _CSV_OPTIONS.items():
-        if key != "emptyValue":
+        if key not in ("emptyValue", "nullValue"):
             reader = reader.option(key, value)
-    return reader.option("emptyValue", "").csv(path)
+    return reader.option("emptyValue", "").option("nullValue", "\u0000").csv(path)
 
 
 def write_record(df: DataFrame, path: str) -> None:
