@@ -81,3 +81,40 @@ def kmeans_lineitem(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
         cached.unpersist()
     profile = reports.cluster_profile(clustering.assign_clusters(model, rows), features)
     return profile.withColumn("cluster_id", F.col("cluster_id").cast("int"))
+
+
+# DuckDB statements stating what the embedding queries return.
+_KEPT = (
+    f"SELECT vec_id, label, embedding FROM embeddings WHERE embedding IS NOT NULL "
+    f"AND len(embedding) = {EMBEDDING_DIM} AND list_count(embedding) = {EMBEDDING_DIM}"
+)
+_CELLS = (
+    f"SELECT vec_id, label, unnest(range(1, {EMBEDDING_DIM + 1})) AS i, unnest(embedding)::DOUBLE AS x FROM ({_KEPT})"
+)
+
+STANDARDIZE_EMBEDDINGS_SQL = f"""
+WITH cells AS ({_CELLS}),
+s AS (SELECT i, avg(x) AS m, stddev_samp(x) AS sd, count(*) AS n FROM cells GROUP BY i),
+z AS (
+  SELECT vec_id, label, i,
+         CASE WHEN n < 2 OR sd IS NULL OR sd = 0 THEN 0.0 ELSE (x - m) / sd END AS z
+  FROM cells JOIN s USING (i)
+)
+SELECT vec_id, label, list(z ORDER BY i) AS features FROM z GROUP BY vec_id, label
+"""
+
+SILHOUETTE_EMBEDDINGS_SQL = f"""
+WITH cells AS (SELECT vec_id AS id, label AS c, i, x FROM ({_CELLS}) WHERE label IS NOT NULL),
+moments AS (SELECT c, i, count(*) AS n, avg(x) AS mu, var_pop(x) AS v FROM cells GROUP BY c, i),
+dist AS (
+  SELECT s.id, s.c AS own, m.c AS other, m.n, sum(pow(s.x - m.mu, 2) + m.v) AS d
+  FROM cells s JOIN moments m USING (i) GROUP BY ALL
+),
+ab AS (
+  SELECT id, max(n) FILTER (WHERE own = other) AS size,
+         max(d * n / nullif(n - 1, 0)) FILTER (WHERE own = other) AS a,
+         min(d) FILTER (WHERE own <> other) AS b
+  FROM dist GROUP BY id
+)
+SELECT avg(CASE WHEN size = 1 OR a = b THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette FROM ab
+"""

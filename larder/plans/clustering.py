@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators import cleaning, clustering, reports, sampling
+from larder.plans.products import NUTRITION_CLEAN_SQL
 from larder.presets import DEFAULT_K, DEFAULT_SEED, NUTRITION, TableSpec
 from larder.sources.models import load_model, save_model
 from larder.sources.reports import read_record, read_report, write_record, write_report
@@ -513,3 +514,21 @@ def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_folder(spark, "run-grid")
     rows = run_grid_over(read_table(spark, tables_dir, PRODUCTS), read_table(spark, tables_dir, "run_params"), out)
     return spark.createDataFrame(rows, GRID_SCHEMA)
+
+
+# DuckDB statements stating what the model-independent queries return.
+MIN_ROWS_CHECK_SQL = f"""
+SELECT count(*)::BIGINT AS rows_for_training, {DEFAULT_K}::INTEGER AS k, count(*) >= {DEFAULT_K} AS passed
+FROM ({NUTRITION_CLEAN_SQL})
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT product_name, brands, [{', '.join(NUTRITION.features)}] AS raw_features FROM ({NUTRITION_CLEAN_SQL})
+"""
+
+SCALER_STATS_SQL = f"""
+SELECT feature, avg(x) AS mean,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(x) END AS std
+FROM (UNPIVOT ({NUTRITION_CLEAN_SQL}) ON {', '.join(NUTRITION.features)} INTO NAME feature VALUE x)
+GROUP BY feature
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import cleaning
-from larder.presets import NUTRITION
+from larder.plans.duckdb_sql import duck_is_clean, duck_parsed_columns
+from larder.presets import EXPORT_COLUMNS, HEADER_ALIASES, NUTRITION
 from larder.sources import delimited
 from larder.sources.tables import read_table
 
@@ -74,3 +75,70 @@ def funnel_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         .cast("bigint")
         .alias("rows_after_cleaning"),
     )
+
+
+# DuckDB statements stating what these jobs return (views named as tables).
+_REQUIRED = "[" + ", ".join(f"'{c}'" for c in NUTRITION.required_headers) + "]"
+_HEADERS = (
+    "SELECT file_name, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS header "
+    "FROM export_lines WHERE line_no = 1"
+)
+
+EXPORT_FILE_CHECK_SQL = f"""
+SELECT file_name, missing, len(missing) = 0 AS ok FROM (
+  SELECT file_name, list_sort(list_filter({_REQUIRED}, lambda x: NOT list_contains(header, x))) AS missing
+  FROM ({_HEADERS})
+)
+"""
+
+
+def _duck_position(name: str) -> str:
+    pos = f"coalesce(list_position(header, '{name}'), 0)"
+    alias = HEADER_ALIASES.get(name)
+    if alias:
+        alt = f"coalesce(list_position(header, '{alias}'), 0)"
+        pos = f"(CASE WHEN {alt} > 0 THEN {alt} ELSE {pos} END)"
+    return pos
+
+
+def _duck_value(name: str) -> str:
+    pos = _duck_position(name)
+    return f"CASE WHEN {pos} > 0 AND {pos} <= len(fields) THEN fields[{pos}] END AS {name}"
+
+
+DELIMITED_SCAN_SQL = f"""
+WITH r AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM export_lines WHERE line_no > 1
+), f AS (
+  SELECT file_name, line_no,
+    list_transform(
+      regexp_extract_all(chr(9) || line, '\\t("[^"]*"[^\\t]*|"[^"]*$|[^\\t]*)', 1),
+      lambda x: nullif(CASE WHEN starts_with(x, '"') THEN regexp_replace(x, '^"([^"]*)"?', '\\1') ELSE x END, '')
+    ) AS fields
+  FROM r WHERE line <> ''
+)
+SELECT file_name, line_no, {', '.join(_duck_value(c) for c in EXPORT_COLUMNS)}
+FROM f JOIN ({_HEADERS}) h USING (file_name)
+"""
+
+_SCAN_PARSED = f"""
+SELECT file_name, line_no, product_name, brands, {duck_parsed_columns()}
+FROM ({DELIMITED_SCAN_SQL})
+"""
+
+NUTRITION_CLEAN_FILES_SQL = f"""
+SELECT file_name, line_no, product_name, brands, {', '.join(NUTRITION.features)}
+FROM ({_SCAN_PARSED}) s SEMI JOIN ({EXPORT_FILE_CHECK_SQL}) c ON s.file_name = c.file_name AND c.ok
+WHERE {duck_is_clean()}
+"""
+
+FUNNEL_BY_FILE_SQL = f"""
+SELECT c.file_name, c.ok,
+       coalesce(n.before, 0)::BIGINT AS rows_before_cleaning,
+       (CASE WHEN c.ok THEN coalesce(n.after, 0) END)::BIGINT AS rows_after_cleaning
+FROM ({EXPORT_FILE_CHECK_SQL}) c
+LEFT JOIN (
+  SELECT file_name, count(*) AS before, count(*) FILTER (WHERE {duck_is_clean()}) AS after
+  FROM ({_SCAN_PARSED}) GROUP BY file_name
+) n USING (file_name)
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import words
-from larder.plans.products import clean_products
+from larder.plans.duckdb_sql import duck_tokens
+from larder.plans.products import NUTRITION_CLEAN_SQL, clean_products
 from larder.sources.tables import read_table
 
 LINES = "text_lines"
@@ -68,37 +69,47 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, support: float =
 
 
 # DuckDB statements stating what the word counts return, over views named as
-# the tables.  DuckDB's lower() differs from Java's for final sigma and the
-# dotted capital I, so the texts are prepared the way Java lower-cases them:
-# 'İ' becomes 'i' + U+0307 and a capital sigma ending a word becomes 'ς'.
-_DUCK_TOKENS = """
-  unnest(string_split_regex(
-    lower(regexp_replace(regexp_replace({text}, 'İ', 'i' || chr(775), 'g'),
-                         '(\\pL)Σ($|[^\\pL])', '\\1ς\\2', 'g')),
-    '[ \\t\\n\\x0B\\f\\r]+'))
-"""
+# the tables.
+def _duck_words(text: str, table: str, keep: str = "") -> str:
+    cols = f"{keep}, " if keep else ""
+    return f"SELECT {cols}word FROM (SELECT {cols}unnest({duck_tokens(text)}) AS word FROM {table}) WHERE word <> ''"
 
-WORD_COUNT_SQL = f"""
-SELECT word, count(*)::BIGINT AS count
-FROM (SELECT {_DUCK_TOKENS.format(text='value')} AS word FROM text_lines)
-WHERE word <> ''
-GROUP BY word
-"""
 
-WORD_COUNT_DOCUMENTS_SQL = f"""
-SELECT word, count(*)::BIGINT AS count
-FROM (SELECT {_DUCK_TOKENS.format(text='text')} AS word FROM documents WHERE text IS NOT NULL)
-WHERE word <> ''
-GROUP BY word
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS count FROM ({_duck_words('value', 'text_lines')}) GROUP BY word"
+
+TOP_WORDS_SQL = f"SELECT word, count FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 20"
+
+WORD_COUNT_DOCUMENTS_SQL = f"SELECT word, count(*)::BIGINT AS count FROM ({_duck_words('text', 'documents')}) GROUP BY word"
+
+WORD_COUNT_BY_DOC_SQL = (
+    f"SELECT doc, word, count(*)::BIGINT AS count FROM ({_duck_words('value', 'text_lines', 'doc')}) GROUP BY doc, word"
+)
+
+TOP_WORDS_PER_DOC_SQL = f"""
+SELECT doc, rank, word, count FROM (
+  SELECT doc, word, count, (row_number() OVER (PARTITION BY doc ORDER BY count DESC, word))::INTEGER AS rank
+  FROM ({WORD_COUNT_BY_DOC_SQL})
+) WHERE rank <= 20
 """
 
-WORD_COUNT_BY_DOC_SQL = f"""
-SELECT doc, word, count(*)::BIGINT AS count
-FROM (SELECT doc, {_DUCK_TOKENS.format(text='value')} AS word FROM text_lines)
-WHERE word <> ''
-GROUP BY doc, word
+TOKENIZE_LINES_SQL = f"""
+SELECT line_id, (row_number() OVER (PARTITION BY line_id ORDER BY i))::INTEGER AS pos, word FROM (
+  SELECT line_id, unnest(toks) AS word, unnest(range(len(toks))) AS i
+  FROM (SELECT line_id, {duck_tokens('value')} AS toks FROM text_lines)
+) WHERE word <> ''
 """
 
-TOP_WORDS_SQL = f"""
-SELECT word, count FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 20
+CORPUS_STATS_SQL = f"""
+WITH c AS ({WORD_COUNT_SQL})
+SELECT (SELECT count(*) FROM text_lines)::BIGINT AS lines,
+       (SELECT coalesce(sum(count), 0) FROM c)::BIGINT AS tokens,
+       (SELECT count(*) FROM c)::BIGINT AS distinct_words,
+       (SELECT word FROM c ORDER BY count DESC, word LIMIT 1) AS top_word,
+       (SELECT count FROM c ORDER BY count DESC, word LIMIT 1)::BIGINT AS top_count
 """
+
+WORD_COUNT_PRODUCT_NAMES_SQL = (
+    "SELECT word, count(*)::BIGINT AS count FROM ("
+    + _duck_words("product_name", f"({NUTRITION_CLEAN_SQL})")
+    + ") GROUP BY word"
+)
