@@ -36,10 +36,15 @@ def is_nan_text(raw: Column | str) -> Column:
 
 
 def parse_number(raw: Column | str) -> Column:
-    """Lenient parse: malformed text becomes NULL, NULL stays NULL."""
+    """Lenient parse: malformed text becomes NULL, NULL stays NULL.
+
+    The regular expression runs only for text the cast rejects, so the common
+    path is one ``translate`` and one cast.
+    """
     text = decimal_text(raw)
-    return F.when(text.rlike(_NAN_TEXT), F.lit(float("nan"))).otherwise(
-        text.try_cast("double")
+    return F.coalesce(
+        text.try_cast("double"),
+        F.when(text.rlike(_NAN_TEXT), F.lit(float("nan"))),
     )
 
 

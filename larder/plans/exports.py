@@ -49,7 +49,7 @@ def nutrition_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_export_lines(_lines(spark, tables_dir))[2]
 
 
-def failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failed_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files failing the header check, with their sorted missing columns."""
     check = delimited.header_check(_lines(spark, tables_dir), NUTRITION.required_headers)
     return check.where(~F.col("ok")).select("file_name", "missing")
@@ -142,3 +142,5 @@ LEFT JOIN (
   FROM ({_SCAN_PARSED}) GROUP BY file_name
 ) n USING (file_name)
 """
+
+FAILED_EXPORT_FILES_SQL = f"SELECT file_name, missing FROM ({EXPORT_FILE_CHECK_SQL}) WHERE NOT ok"

@@ -161,6 +161,14 @@ def clean_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_clean_updates(spark, out)
 
 
+def quarantined_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``product_updates`` through dedupe and cleaning; the quarantine
+    of failing edits, each once, with the measures that failed."""
+    out = new_folder(spark, "clean-updates")
+    run_to_end(start_clean_updates(table_stream(spark, tables_dir, "product_updates"), out, f"{out}/checkpoint"))
+    return read_quarantine(spark, out)
+
+
 def start_score_updates(
     updates: DataFrame,
     model_path: str,
