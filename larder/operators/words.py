@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import tokens
+from larder.workspace import checkpoint_root
 
 # Task code defined here is shipped to Python workers by value, so executors
 # need not have this package installed.
@@ -188,6 +189,7 @@ def frequent_words(
     if not 0 < support < 1:
         raise ValueError(f"support must be in (0, 1), got {support}")
     capacity = math.ceil(4 / support)
+    checkpoint_root(df.sparkSession)
     summaries = tokenize(df, text).mapInPandas(
         _misra_gries(capacity), "word string, count bigint"
     )

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators import cleaning, clustering, reports, sampling
+from larder.operators.partitioning import spread
 from larder.plans.products import NUTRITION_CLEAN_SQL
 from larder.presets import DEFAULT_K, DEFAULT_SEED, NUTRITION, TableSpec
 from larder.sources.models import load_model, save_model
@@ -101,24 +102,28 @@ class PreparedProducts:
 
 
 def prepare_products(products: DataFrame, spec: TableSpec = NUTRITION, source: str = PRODUCTS) -> PreparedProducts:
-    """Check columns, parse, and count the funnel in one conditional
-    aggregate; the clean rows stay lazy."""
+    """Check columns, count the input, and persist its clean rows (spread
+    over the cores) with their count.  The input is scanned once for the clean
+    rows; counting the raw rows needs no column values.  Call
+    ``clean_rows.unpersist()`` when done."""
     cleaning.require_columns(products, spec.columns, source)
-    parsed = cleaning.parse_measures(products, spec)
-    funnel = cleaning.row_funnel(parsed, spec).first()
-    return PreparedProducts(
-        parsed.where(cleaning.is_clean(spec)),
-        int(funnel["rows_before_cleaning"]),
-        int(funnel["rows_after_cleaning"]),
-    )
+    rows_before = products.count()
+    clean_rows = spread(cleaning.parse_measures(products, spec).where(cleaning.is_clean(spec)))
+    clean_rows = clean_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return PreparedProducts(clean_rows, rows_before, clean_rows.count())
 
 
 class TooFewRowsError(ValueError):
     """Fewer training rows than clusters requested."""
 
+    def __init__(self, k: int, rows: int):
+        super().__init__(f"Need at least {k} cleaned rows for KMeans, got {rows}.")
+        self.k = k
+        self.rows = rows
+
 
 def min_rows_error(k: int, rows: int) -> TooFewRowsError:
-    return TooFewRowsError(f"Need at least {k} cleaned rows for KMeans, got {rows}.")
+    return TooFewRowsError(k, rows)
 
 
 def run_clustering(
@@ -154,14 +159,19 @@ def run_clustering(
         raise ValueError(f"k must be at least 2, got {k}.")
     if sample_fraction < 0:
         raise ValueError(f"Sample fraction must be non-negative, got {sample_fraction}.")
+    owned = prepared is None
     prepared = prepared or prepare_products(products, spec, input_name)
     cluster_col = "cluster" if legacy else "cluster_id"
     features = spec.features
 
     training = sampling.sample_bernoulli(prepared.clean_rows, sample_fraction, seed)
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    sampled = training is not prepared.clean_rows
     try:
-        rows_for_training = training.count()
+        if sampled:
+            training = training.persist(StorageLevel.MEMORY_AND_DISK)
+            rows_for_training = training.count()
+        else:
+            rows_for_training = prepared.rows_after_cleaning
         if rows_for_training < k:
             raise min_rows_error(k, rows_for_training)
         model = clustering.fit_clusters(training, features, k, seed, cluster_col)
@@ -191,7 +201,10 @@ def run_clustering(
             if on_output:
                 on_output(name, path)
     finally:
-        training.unpersist()
+        if sampled:
+            training.unpersist()
+        if owned:
+            prepared.clean_rows.unpersist()
 
     record = {
         "run_id": run_id,
@@ -264,7 +277,7 @@ def fit_products(
     writing anything.  The training rows are persisted only for the fit."""
     products = read_table(spark, tables_dir, PRODUCTS)
     clean_rows = cleaning.clean(products, NUTRITION, source=PRODUCTS)
-    training = sampling.sample_bernoulli(clean_rows, sample_fraction, seed)
+    training = spread(sampling.sample_bernoulli(clean_rows, sample_fraction, seed))
     cached = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = cached.count()
@@ -481,7 +494,6 @@ def run_grid_over(
     their small stages share the executors.
     """
     prepared = prepare_products(products, NUTRITION, input_name)
-    prepared.clean_rows = prepared.clean_rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(p) -> tuple:
         try:
@@ -496,9 +508,8 @@ def run_grid_over(
                 prepared=prepared,
             )
             training_rows, clusters, score = run.record["rows_for_training"], run.clusters, run.record["silhouette"]
-        except TooFewRowsError:
-            training = sampling.sample_bernoulli(prepared.clean_rows, p.sample_fraction, p.seed)
-            training_rows, clusters, score = training.count(), None, None
+        except TooFewRowsError as too_few:
+            training_rows, clusters, score = too_few.rows, None, None
         return (p.run_id, p.k, p.sample_fraction, p.seed, prepared.rows_after_cleaning, training_rows, clusters, score)
 
     try:
