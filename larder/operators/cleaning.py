@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import parse_number, parse_number_strict
+from larder.operators.partitioning import computed_once
 from larder.presets import NUTRITION, MeasureSpec, TableSpec
 
 # Status of one measure value, in the order the quality report lists them.
@@ -51,11 +52,7 @@ def parse_measures(
     parse = (lambda m: parse_number_strict(m.name, m.name)) if strict else (
         lambda m: parse_number(m.name)
     )
-    return df.select(
-        *keep,
-        *spec.meta,
-        *[parse(m).alias(m.name) for m in spec.measures],
-    )
+    return computed_once(df, [*keep, *spec.meta], [parse(m).alias(m.name) for m in spec.measures])
 
 
 def is_complete(features: Iterable[str]) -> Column:
@@ -133,17 +130,27 @@ def measure_status(raw: Column, parsed: Column, m: MeasureSpec) -> Column:
     return status.otherwise(F.lit("valid"))
 
 
-def _statuses(spec: TableSpec) -> list[Column]:
-    return [
-        measure_status(F.col(m.name), parse_number(m.name), m).alias(m.name)
-        for m in spec.measures
-    ]
+_PARSED = "{}__parsed"
+
+
+def with_parsed(df: DataFrame, keep: Sequence[str], spec: TableSpec = NUTRITION) -> DataFrame:
+    """``keep``, the raw measures, and each measure parsed once as
+    ``<name>__parsed``, for expressions that need both."""
+    return computed_once(
+        df,
+        [*keep, *spec.features],
+        [parse_number(m.name).alias(_PARSED.format(m.name)) for m in spec.measures],
+    )
+
+
+def _status_of(m: MeasureSpec) -> Column:
+    return measure_status(F.col(m.name), F.col(_PARSED.format(m.name)), m)
 
 
 def feature_quality(df: DataFrame, spec: TableSpec = NUTRITION) -> DataFrame:
     """Per measure, how many values are missing, malformed, NaN, below, above
     or within bounds.  One scan, one global aggregate, then six rows."""
-    statuses = df.select(*_statuses(spec))
+    statuses = with_parsed(df, [], spec).select(*[_status_of(m).alias(m.name) for m in spec.measures])
     counts = statuses.agg(
         *[
             F.count_if(F.col(m.name) == F.lit(s)).alias(f"{i}_{s}")
@@ -165,15 +172,10 @@ def feature_quality(df: DataFrame, spec: TableSpec = NUTRITION) -> DataFrame:
 
 def bad_features(spec: TableSpec = NUTRITION) -> Column:
     """Names of the measures that fail parsing, completeness or bounds, in
-    declared order; empty for a clean row."""
+    declared order; empty for a clean row.  Reads the raw measures and their
+    ``<name>__parsed`` columns (see :func:`with_parsed`)."""
     flagged = F.array(
-        *[
-            F.when(
-                measure_status(F.col(m.name), parse_number(m.name), m) != F.lit("valid"),
-                F.lit(m.name),
-            )
-            for m in spec.measures
-        ]
+        *[F.when(_status_of(m) != F.lit("valid"), F.lit(m.name)) for m in spec.measures]
     )
     return F.filter(flagged, lambda x: x.isNotNull())
 
@@ -186,6 +188,7 @@ def rejected_rows(
     """Quarantine: every row cleaning drops, with raw values and the measures
     that failed.  Row count equals rows before minus rows after cleaning."""
     return (
-        df.select(*keep, *spec.meta, *spec.features, bad_features(spec).alias("bad_features"))
+        with_parsed(df, [*keep, *spec.meta], spec)
+        .select(*keep, *spec.meta, *spec.features, bad_features(spec).alias("bad_features"))
         .where(F.size("bad_features") > 0)
     )

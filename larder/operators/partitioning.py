@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -18,3 +21,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def computed_once(df: DataFrame, keep: Sequence[str | Column], computed: Sequence[Column]) -> DataFrame:
+    """Select ``keep`` and the aliased ``computed`` columns so that later
+    filters see the computed values instead of re-evaluating them.
+
+    Spark pushes a filter below the projection that defines its columns and
+    substitutes the defining expressions, so a predicate over parsed numbers
+    would parse each value again for every comparison (filters get no common
+    subexpression elimination).  Emitting the computed values from a
+    one-element ``inline`` generator keeps such filters above it: each value
+    is computed once per row.  Filters on ``keep`` columns still reach the
+    scan.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))

@@ -87,7 +87,10 @@ def distinct_updates(updates: DataFrame, redelivery_window: str | None = None) -
 
 def classify_updates(updates: DataFrame) -> DataFrame:
     """Raw edit columns plus ``bad_features`` (empty for a clean edit)."""
-    return updates.select(*UPDATE_COLUMNS, cleaning.bad_features(NUTRITION).alias("bad_features"))
+    keep = [c for c in UPDATE_COLUMNS if c not in NUTRITION.features]
+    return cleaning.with_parsed(updates, keep, NUTRITION).select(
+        *UPDATE_COLUMNS, cleaning.bad_features(NUTRITION).alias("bad_features")
+    )
 
 
 def clean_rows_of(classified: DataFrame) -> DataFrame:
