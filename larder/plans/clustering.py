@@ -176,9 +176,13 @@ def run_clustering(
             raise min_rows_error(k, rows_for_training)
         model = clustering.fit_clusters(training, features, k, seed, cluster_col)
         predictions = clustering.assign_clusters(model, training)
-        sizes = reports.cluster_sizes(predictions, cluster_col).collect()
-        clusters = len(sizes)
+        # One pass gives the profile (at most k rows); sizes and means are
+        # its columns, so every report but the examples is written from it.
+        profile_rows = reports.cluster_profile(predictions, features, cluster_col).collect()
+        clusters = len(profile_rows)
         score = clustering.silhouette(predictions, cluster_col) if clusters >= 2 else None
+        spark = predictions.sparkSession
+        profile = spark.createDataFrame(profile_rows, profile_schema(features, cluster_col))
 
         model_path = f"{output_dir}/model"
         outputs = {"model": save_model(model, model_path)}
@@ -186,14 +190,14 @@ def run_clustering(
             on_output("model", model_path)
         if legacy:
             report_frames = {
-                "cluster_sizes": reports.cluster_sizes(predictions, cluster_col),
-                "cluster_means": reports.cluster_means(predictions, features, cluster_col),
+                "cluster_sizes": profile.select(cluster_col, F.col("cluster_count").alias("count")),
+                "cluster_means": profile.withColumnRenamed("cluster_count", "count"),
                 "cluster_examples": reports.cluster_examples(
                     predictions, spec.meta, features, cluster_col
                 ),
             }
         else:
-            report_frames = {"cluster_stats": reports.cluster_profile(predictions, features, cluster_col)}
+            report_frames = {"cluster_stats": profile}
         for name, frame in report_frames.items():
             path = f"{output_dir}/{name}"
             write_report(frame, path)
