@@ -24,7 +24,10 @@ from larder.operators.snapshot import (
 )
 from larder.operators.words import tokenize
 from larder.plans.clustering import PRODUCTS, load_model, run_clustering
-from larder.plans.exports import clean_export_lines
+from larder.plans.duckdb_sql import duck_is_clean, duck_parsed_columns, duck_status
+from larder.plans.exports import NUTRITION_CLEAN_FILES_SQL, clean_export_lines
+from larder.plans.products import PRODUCT_LATEST_SNAPSHOT_SQL
+from larder.plans.words import WORD_COUNT_SQL
 from larder.presets import NUTRITION
 from larder.sources.tables import read_table
 from larder.streaming.sinks import (
@@ -307,3 +310,48 @@ def nutrition_clean_files_stream(spark: SparkSession, tables_dir: str) -> DataFr
     out = new_folder(spark, "clean-files")
     run_to_end(start_clean_files(table_stream(spark, tables_dir, "export_lines"), out, f"{out}/checkpoint"))
     return read_clean_files(spark, out)
+
+
+# DuckDB statements stating what the streams' final tables hold once all input
+# has arrived (views named as the tables).  Redelivered messages carry equal
+# payloads, so distinct rows without the arrival time are the distinct edits.
+_DISTINCT_EDITS = f"""
+SELECT DISTINCT update_id, code, modified_at, product_name, brands, {', '.join(NUTRITION.features)}
+FROM product_updates
+"""
+
+CLEAN_UPDATES_STREAM_SQL = f"""
+SELECT update_id, code, modified_at, product_name, brands, {', '.join(NUTRITION.features)}
+FROM (SELECT update_id, code, modified_at, product_name, brands, {duck_parsed_columns()} FROM ({_DISTINCT_EDITS}))
+WHERE {duck_is_clean()}
+"""
+
+_DUCK_BAD = "list_filter([" + ", ".join(
+    f"CASE WHEN {duck_status(m)} <> 'valid' THEN '{m.name}' END" for m in NUTRITION.measures
+) + "], lambda x: x IS NOT NULL)"
+
+QUARANTINED_UPDATES_STREAM_SQL = f"""
+SELECT * FROM (
+  SELECT update_id, code, {', '.join(NUTRITION.features)}, {_DUCK_BAD} AS bad_features FROM ({_DISTINCT_EDITS})
+) WHERE len(bad_features) > 0
+"""
+
+PRODUCT_UPDATES_UPSERT_SQL = f"""
+WITH snapshot AS ({PRODUCT_LATEST_SNAPSHOT_SQL}),
+versions AS (
+  SELECT code, to_timestamp(TRY_CAST(last_modified_t AS BIGINT)) AS modified_at, 0 AS priority,
+         NULL::BIGINT AS update_id, {', '.join(PAYLOAD)}, 'export' AS source
+  FROM snapshot
+  UNION ALL
+  SELECT code, modified_at, 1, update_id, {', '.join(PAYLOAD)}, 'update' FROM product_updates
+)
+SELECT code, {', '.join(PAYLOAD)}, modified_at, source FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY code ORDER BY modified_at DESC, priority DESC, update_id DESC NULLS LAST,
+      {', '.join(f'{c} DESC NULLS LAST' for c in PAYLOAD)}
+  ) AS rn FROM versions
+) WHERE rn = 1
+"""
+
+WORD_COUNT_STREAM_SQL = WORD_COUNT_SQL
+NUTRITION_CLEAN_FILES_STREAM_SQL = NUTRITION_CLEAN_FILES_SQL
