@@ -122,13 +122,16 @@ def corpus_stats(df: DataFrame, text: str | Column = "value") -> DataFrame:
 
 
 def approx_distinct_words(
-    df: DataFrame, text: str | Column = "value", rsd: float = 0.005
+    df: DataFrame, text: str | Column = "value", rsd: float = 0.01
 ) -> DataFrame:
     """One row: HyperLogLog++ estimate of the number of distinct tokens.
 
-    ``rsd`` is the relative standard deviation; 0.005 keeps the error well
-    inside 3%.  Register sketches merge map-side, so only one small buffer per
-    task is shuffled, and neither row order nor repeats change the estimate.
+    ``rsd`` is the relative standard deviation: at 0.01 (2^14 registers, a
+    standard error near 0.8%) a 3% error is nearly four standard errors away,
+    while the per-task sketch stays small (finer sketches cost several times
+    more to update and merge).  Sketches merge map-side, so only one buffer
+    per task is shuffled, and neither row order nor repeats change the
+    estimate.
     """
     return tokenize(df, text).agg(
         F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words")
