@@ -29,14 +29,18 @@ def export_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delimited.header_check(_lines(spark, tables_dir), NUTRITION.required_headers)
 
 
-def clean_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def clean_export_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Scan, check and clean raw export lines.
 
     Returns ``(check, records, clean)``: the per-file header check, every
     record of every file, and the records of passing files that cleaning
-    keeps (``file_name, line_no``, name, brand, six parsed measures).
+    keeps (``file_name, line_no``, name, brand, six parsed measures).  With
+    ``strict`` a file failing the check stops the run with an error naming
+    its missing columns; otherwise such files contribute no rows.
     """
     check = delimited.header_check(lines, NUTRITION.required_headers)
+    if strict:
+        delimited.require_headers(check)
     headers = delimited.export_headers(lines)
     records = delimited.scan_export_lines(lines, headers=headers)
     passing = records.join(check.where("ok").select("file_name"), "file_name", "left_semi")

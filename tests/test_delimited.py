@@ -68,3 +68,12 @@ def test_read_delimited_file(spark, scratch_dir):
     df = delimited.normalize_export_columns(delimited.read_delimited(spark, path))
     assert df.columns == ["product_name", "energy_kcal_100g"]
     assert sorted(tuple(r) for r in df.collect()) == [("A", "1,5"), ("B", None)]
+
+
+def test_strict_file_cleaning_names_missing_columns(lines):
+    from larder.plans.exports import clean_export_lines
+
+    check, _, clean = clean_export_lines(lines)
+    assert {r.file_name for r in clean.collect()} <= {"a.tsv", "b.tsv"}
+    with pytest.raises(ValueError, match="brands, salt_100g"):
+        clean_export_lines(lines, strict=True)
