@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from larder.functions import parse_number, parse_number_strict, tokens
 from larder.functions.hashing import keyed_threshold

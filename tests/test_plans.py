@@ -4,7 +4,6 @@ the JVM-only jobs, and no cached data is left behind."""
 
 from __future__ import annotations
 
-import pytest
 
 from larder.plans import clustering, exports, products, words
 
