@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import words
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import SINGLE_PASS, spread
 from larder.plans.duckdb_sql import duck_tokens
 from larder.plans.products import NUTRITION_CLEAN_SQL, clean_products
 from larder.sources.tables import read_table
@@ -14,7 +14,7 @@ LINES = "text_lines"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, LINES))
+    return spread(read_table(spark, tables_dir, LINES), SINGLE_PASS)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def top_words_per_doc(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word count over ``documents.text``."""
-    return words.word_count(spread(read_table(spark, tables_dir, "documents").select("text")), "text")
+    return words.word_count(spread(read_table(spark, tables_dir, "documents").select("text"), SINGLE_PASS), "text")
 
 
 def word_count_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
