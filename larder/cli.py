@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--seed", type=int, default=DEFAULT_SEED)
     cluster.add_argument("--output-dir", required=True)
     cluster.add_argument("--run-id", default=None)
+    cluster.add_argument("--sample-key", default=None, help="sample by a hash of the seed and this column")
     words = jobs.add_parser("wordcount", help="count words in text files")
     words.add_argument("--input", required=True)
     words.add_argument("--top", type=int, default=20, help="rows to print")
@@ -67,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
                 sample_fraction=args.sample_fraction,
                 run_id=args.run_id,
                 input_name=args.input,
+                sample_key=args.sample_key,
             )
             print(json.dumps(run.record, indent=2))
         else:

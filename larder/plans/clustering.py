@@ -101,14 +101,19 @@ class PreparedProducts:
     rows_after_cleaning: int
 
 
-def prepare_products(products: DataFrame, spec: TableSpec = NUTRITION, source: str = PRODUCTS) -> PreparedProducts:
+def prepare_products(
+    products: DataFrame,
+    spec: TableSpec = NUTRITION,
+    source: str = PRODUCTS,
+    keep: Sequence[str] = (),
+) -> PreparedProducts:
     """Check columns, count the input, and persist its clean rows (spread
-    over the cores) with their count.  The input is scanned once for the clean
-    rows; counting the raw rows needs no column values.  Call
-    ``clean_rows.unpersist()`` when done."""
-    cleaning.require_columns(products, spec.columns, source)
+    over the cores, with ``keep`` columns beside the measures) and their
+    count.  The input is scanned once for the clean rows; counting the raw
+    rows needs no column values.  Call ``clean_rows.unpersist()`` when done."""
+    cleaning.require_columns(products, [*keep, *spec.columns], source)
     rows_before = products.count()
-    clean_rows = spread(cleaning.parse_measures(products, spec).where(cleaning.is_clean(spec)))
+    clean_rows = spread(cleaning.parse_measures(products, spec, keep=keep).where(cleaning.is_clean(spec)))
     clean_rows = clean_rows.persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedProducts(clean_rows, rows_before, clean_rows.count())
 
@@ -139,6 +144,7 @@ def run_clustering(
     legacy: bool = False,
     on_output: Callable[[str, str], None] | None = None,
     prepared: PreparedProducts | None = None,
+    sample_key: str | None = None,
 ) -> ClusteringRun:
     """Run the clustering job over raw ``products`` and save its outputs.
 
@@ -149,7 +155,9 @@ def run_clustering(
     ``cluster_means`` and ``cluster_examples``, and the record has no run id
     or time.  ``on_output(name, path)`` is called after each output is
     written, for progress reporting.  ``prepared`` lets several runs share
-    one cleaning of the same input.
+    one cleaning of the same input.  With ``sample_key`` the training rows
+    are the keyed sample (a hash of seed and that column), the same under any
+    partitioning; otherwise a seeded Bernoulli sample.
 
     Raises ``ValueError`` on missing columns or fewer than ``k`` training rows.
     """
@@ -160,11 +168,15 @@ def run_clustering(
     if sample_fraction < 0:
         raise ValueError(f"Sample fraction must be non-negative, got {sample_fraction}.")
     owned = prepared is None
-    prepared = prepared or prepare_products(products, spec, input_name)
+    keep = (sample_key,) if sample_key else ()
+    prepared = prepared or prepare_products(products, spec, input_name, keep)
     cluster_col = "cluster" if legacy else "cluster_id"
     features = spec.features
 
-    training = sampling.sample_bernoulli(prepared.clean_rows, sample_fraction, seed)
+    if sample_key and sample_fraction < 1.0:
+        training = sampling.sample_keyed(prepared.clean_rows, sample_key, sample_fraction, seed)
+    else:
+        training = sampling.sample_bernoulli(prepared.clean_rows, sample_fraction, seed)
     sampled = training is not prepared.clean_rows
     try:
         if sampled:

@@ -186,3 +186,14 @@ def test_examples_order(spark):
         (0, "Ascend", None),
         (1, "z", "b"),
     ]
+
+
+def test_keyed_training_sample_is_repeatable(spark, products, scratch_dir):
+    from larder.operators import sampling
+    from larder.operators.cleaning import clean
+
+    a = run_clustering(products, f"{scratch_dir}/a", k=3, sample_fraction=0.5, sample_key="code")
+    b = run_clustering(products.repartition(7), f"{scratch_dir}/b", k=3, sample_fraction=0.5, sample_key="code")
+    expected = sampling.sample_keyed(clean(products, NUTRITION, keep=("code",)), "code", 0.5, 42).count()
+    assert a.record["rows_for_training"] == b.record["rows_for_training"] == expected
+    assert 0 < expected < 300
