@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 
 from larder.operators import words
 from larder.plans.exports import clean_export_lines
@@ -112,3 +114,38 @@ def test_product_upserts_stream(spark, scratch_dir):
         run_to_end(jobs.start_product_upserts(folder_stream(spark, landing, schema, max_files=1), table, ckpt))
     got = {r.code: (r.product_name, r.source) for r in jobs.read_product_table(spark, table).collect()}
     assert got == {"c0": ("new", "update"), "c9": ("fresh", "update")}
+
+
+def test_batch_replayed_after_failure_is_written_once(spark, scratch_dir):
+    from larder.streaming.sinks import read_batches, split_batch_writer
+
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    rows = [(i, "d", i, f"w{i % 4}") for i in range(40)]
+    _land(spark, rows, LINE_SCHEMA, landing)
+    schema = spark.createDataFrame([], LINE_SCHEMA).schema
+    failures = {"left": 1}
+
+    def second_table(df):
+        if failures["left"]:
+            failures["left"] -= 1
+            raise RuntimeError("stopped between the two writes")
+        return df.where("line_id % 2 = 0")
+
+    writer = split_batch_writer({"all": (f"{out}/all", lambda df: df), "even": (f"{out}/even", second_table)})
+
+    def start():
+        return (
+            folder_stream(spark, landing, schema)
+            .writeStream.foreachBatch(writer)
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    with pytest.raises(Exception, match="stopped between the two writes"):
+        start().awaitTermination()
+    run_to_end(start())
+    everything = read_batches(spark, f"{out}/all", schema).collect()
+    even = read_batches(spark, f"{out}/even", schema).collect()
+    assert sorted(r.line_id for r in everything) == list(range(40))
+    assert sorted(r.line_id for r in even) == list(range(0, 40, 2))
