@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,8 +35,15 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All batches of a micro-batch table (with their ``batch_id``)."""
-    return spark.read.schema(StructType(list(schema.fields)).add("batch_id", "long")).parquet(table)
+    """All batches of a micro-batch table (with their ``batch_id``); empty
+    when the stream has not written a batch yet."""
+    full = StructType(list(schema.fields)).add("batch_id", "long")
+    try:
+        return spark.read.schema(full).parquet(table)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], full)
 
 
 def split_batch_writer(

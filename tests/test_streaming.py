@@ -149,3 +149,11 @@ def test_batch_replayed_after_failure_is_written_once(spark, scratch_dir):
     even = read_batches(spark, f"{out}/even", schema).collect()
     assert sorted(r.line_id for r in everything) == list(range(40))
     assert sorted(r.line_id for r in even) == list(range(0, 40, 2))
+
+
+def test_reading_a_stream_table_before_any_batch(spark, scratch_dir):
+    from larder.streaming.sinks import read_batches
+
+    empty = read_batches(spark, f"{scratch_dir}/nothing-yet", spark.createDataFrame([], LINE_SCHEMA).schema)
+    assert empty.count() == 0
+    assert "batch_id" in empty.columns
