@@ -38,12 +38,15 @@ def clean_export_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFram
     ``strict`` a file failing the check stops the run with an error naming
     its missing columns; otherwise such files contribute no rows.
     """
-    check = delimited.header_check(lines, NUTRITION.required_headers)
+    headers = delimited.export_headers(lines)
+    check = delimited.header_check(None, NUTRITION.required_headers, headers)
     if strict:
         delimited.require_headers(check)
-    headers = delimited.export_headers(lines)
     records = delimited.scan_export_lines(lines, headers=headers)
-    passing = records.join(check.where("ok").select("file_name"), "file_name", "left_semi")
+    # Joining the records with only the passing files' headers drops the
+    # failing files' records in the one (size-checked broadcast) join.
+    passing_headers = headers.join(check.where("ok").select("file_name"), "file_name", "left_semi")
+    passing = delimited.scan_export_lines(lines, headers=passing_headers)
     parsed = cleaning.parse_measures(passing, NUTRITION, keep=("file_name", "line_no"))
     return check, records, parsed.where(cleaning.is_clean(NUTRITION))
 
@@ -64,8 +67,9 @@ def funnel_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     (NULL for a failing file).  One scan and one aggregate by file, with
     partial aggregation absorbing a file that holds most records."""
     lines = _lines(spark, tables_dir)
-    check = delimited.header_check(lines, NUTRITION.required_headers)
-    records = delimited.scan_export_lines(lines)
+    headers = delimited.export_headers(lines)
+    check = delimited.header_check(None, NUTRITION.required_headers, headers)
+    records = delimited.scan_export_lines(lines, headers=headers)
     parsed = cleaning.parse_measures(records, NUTRITION, keep=("file_name",))
     per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_before_cleaning"),

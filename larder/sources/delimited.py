@@ -84,11 +84,13 @@ def export_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_check(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+def header_check(lines: DataFrame | None, required: Sequence[str], headers: DataFrame | None = None) -> DataFrame:
     """Per file: the required names its header lacks (sorted by code point)
-    and ``ok`` when none are missing."""
+    and ``ok`` when none are missing.  Pass ``headers`` (from
+    :func:`export_headers`) to reuse them."""
     req = F.array(*[F.lit(r) for r in required])
-    return export_headers(lines).select(
+    headers = headers if headers is not None else export_headers(lines)
+    return headers.select(
         "file_name",
         F.array_sort(F.array_except(req, F.col("header"))).alias("missing"),
     ).select("file_name", "missing", (F.size("missing") == 0).alias("ok"))
