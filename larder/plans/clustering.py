@@ -106,14 +106,20 @@ def prepare_products(
     spec: TableSpec = NUTRITION,
     source: str = PRODUCTS,
     keep: Sequence[str] = (),
+    with_meta: bool = False,
 ) -> PreparedProducts:
     """Check columns, count the input, and persist its clean rows (spread
-    over the cores, with ``keep`` columns beside the measures) and their
-    count.  The input is scanned once for the clean rows; counting the raw
-    rows needs no column values.  Call ``clean_rows.unpersist()`` when done."""
+    over the cores) and their count.
+
+    Only the measures are kept, plus ``keep`` columns and, with ``with_meta``,
+    the descriptive columns (long free text that the fit never reads).  The
+    input is scanned once for the clean rows; counting the raw rows needs no
+    column values.  Call ``clean_rows.unpersist()`` when done."""
     cleaning.require_columns(products, [*keep, *spec.columns], source)
     rows_before = products.count()
-    clean_rows = spread(cleaning.parse_measures(products, spec, keep=keep).where(cleaning.is_clean(spec)))
+    parsed = cleaning.parse_measures(products, spec, keep=keep)
+    wanted = [*keep, *(spec.meta if with_meta else ()), *spec.features]
+    clean_rows = spread(parsed.where(cleaning.is_clean(spec)).select(*wanted))
     clean_rows = clean_rows.persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedProducts(clean_rows, rows_before, clean_rows.count())
 
@@ -169,7 +175,7 @@ def run_clustering(
         raise ValueError(f"Sample fraction must be non-negative, got {sample_fraction}.")
     owned = prepared is None
     keep = (sample_key,) if sample_key else ()
-    prepared = prepared or prepare_products(products, spec, input_name, keep)
+    prepared = prepared or prepare_products(products, spec, input_name, keep, with_meta=legacy)
     cluster_col = "cluster" if legacy else "cluster_id"
     features = spec.features
 
@@ -294,7 +300,8 @@ def fit_products(
     products = read_table(spark, tables_dir, PRODUCTS)
     clean_rows = cleaning.clean(products, NUTRITION, source=PRODUCTS)
     training = spread(sampling.sample_bernoulli(clean_rows, sample_fraction, seed))
-    cached = training.persist(StorageLevel.MEMORY_AND_DISK)
+    # The fit reads only the measures; the descriptive columns stay lazy.
+    cached = training.select(*NUTRITION.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = cached.count()
         if rows < k:
