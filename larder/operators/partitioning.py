@@ -8,29 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, below: float = 1.0) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Redistribute ``df`` round-robin over one partition per core when it has
-    fewer than ``below`` times that many partitions.
+    fewer partitions than cores.
 
     A large input already has far more splits than cores and is returned
-    unchanged; a small input stored in few splits (one row group, one file)
-    is spread so every core shares the work.  Iterative work over a persisted
-    table (model fitting) uses ``below=1``: any idle core costs every
-    iteration.  Single-pass work uses a lower ``below``, so an input that is
-    merely somewhat under-split is not shuffled just to gain a few cores.
-    Filters and column selections above the result still reach the scan.
+    unchanged.  A small input is spread so every core shares CPU-heavy or
+    iterative work; the partition count can even overstate its parallelism,
+    since a Parquet file is split by bytes but read by row group, so a file
+    with one large row group yields several splits of which one holds all
+    rows.  Filters and column selections above the result still reach the
+    scan.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < below * target:
+    if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
 
-# Single-pass text jobs spread only inputs split into fewer than a quarter as
-# many partitions as there are cores.
-SINGLE_PASS = 0.25
-
-
 def computed_once(df: DataFrame, keep: Sequence[str | Column], computed: Sequence[Column]) -> DataFrame:
     """Select ``keep`` and the aliased ``computed`` columns so that later
     filters see the computed values instead of re-evaluating them.
