@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 
 from larder.operators import words
@@ -157,3 +158,20 @@ def test_reading_a_stream_table_before_any_batch(spark, scratch_dir):
     empty = read_batches(spark, f"{scratch_dir}/nothing-yet", spark.createDataFrame([], LINE_SCHEMA).schema)
     assert empty.count() == 0
     assert "batch_id" in empty.columns
+
+
+def test_upserts_independent_of_arrival_order(spark, sf001, scratch_dir):
+    from larder.sources.tables import read_table
+
+    export = read_table(spark, sf001, "product_export")
+    updates = read_table(spark, sf001, "product_updates")
+    expected = sorted(map(tuple, jobs.product_updates_upsert(spark, sf001).collect()), key=repr)
+    for order_seed in (1, 2):
+        table, landing, ckpt = (f"{scratch_dir}/{order_seed}/{p}" for p in ("table", "landing", "ckpt"))
+        jobs.write_product_base(export, table)
+        groups = updates.withColumn("g", F.abs(F.hash("update_id", F.lit(order_seed), "arrived_at")) % 4)
+        for g in sorted(range(4), key=lambda x: (x * (order_seed + 2)) % 4):
+            groups.where(F.col("g") == g).drop("g").coalesce(1).write.mode("append").parquet(landing)
+            run_to_end(jobs.start_product_upserts(folder_stream(spark, landing, updates.schema, max_files=1), table, ckpt))
+        got = sorted(map(tuple, jobs.read_product_table(spark, table).collect()), key=repr)
+        assert got == expected
