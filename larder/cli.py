@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job named on the command line; returns the exit status."""
     args = _parser().parse_args(argv)
     owned = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName(f"larder-{args.job}").getOrCreate()

@@ -74,15 +74,18 @@ def fit_vector_clusters(
 
 
 def model_stages(model: PipelineModel) -> tuple[VectorAssembler, StandardScalerModel, KMeansModel]:
+    """The fitted assembler, scaler and k-means stages of a model."""
     assembler, scaler, kmeans = model.stages
     return assembler, scaler, kmeans
 
 
 def prediction_col(model: PipelineModel) -> str:
+    """Name of the column the model writes cluster ids to."""
     return model_stages(model)[2].getPredictionCol()
 
 
 def feature_names(model: PipelineModel) -> list[str]:
+    """The model's input features in assembly order."""
     return list(model_stages(model)[0].getInputCols())
 
 

@@ -61,6 +61,7 @@ LEGACY_RECORD_SCHEMA = T.StructType(
 
 
 def profile_schema(features: Sequence[str], cluster_col: str = "cluster_id", count_col: str = "cluster_count") -> T.StructType:
+    """Schema of a cluster profile report."""
     return T.StructType(
         [T.StructField(cluster_col, T.IntegerType()), T.StructField(count_col, T.LongType())]
         + [T.StructField(f"avg_{f}", T.DoubleType()) for f in features]
@@ -68,6 +69,7 @@ def profile_schema(features: Sequence[str], cluster_col: str = "cluster_id", cou
 
 
 def examples_schema(spec: TableSpec = NUTRITION) -> T.StructType:
+    """Schema of the cluster examples report."""
     return T.StructType(
         [T.StructField("cluster", T.IntegerType())]
         + [T.StructField(m, T.StringType()) for m in spec.meta]
@@ -134,6 +136,7 @@ class TooFewRowsError(ValueError):
 
 
 def min_rows_error(k: int, rows: int) -> TooFewRowsError:
+    """The error raised when fewer training rows remain than clusters."""
     return TooFewRowsError(k, rows)
 
 
@@ -254,11 +257,13 @@ def run_clustering(
 
 
 def read_run_record(spark: SparkSession, output_dir: str, legacy: bool = False) -> DataFrame:
+    """The run record saved in ``<output_dir>/metrics.json``."""
     schema = LEGACY_RECORD_SCHEMA if legacy else RECORD_SCHEMA
     return read_record(spark, f"{output_dir}/metrics.json", schema)
 
 
 def read_cluster_stats(spark: SparkSession, output_dir: str, spec: TableSpec = NUTRITION) -> DataFrame:
+    """The saved ``cluster_stats`` report, in cluster order."""
     stats = read_report(spark, f"{output_dir}/cluster_stats", profile_schema(spec.features))
     return stats.orderBy("cluster_id")
 

@@ -39,6 +39,7 @@ def duck_number(col: str) -> str:
 
 
 def duck_parsed_columns(spec: TableSpec = NUTRITION) -> str:
+    """Select-list of every measure parsed, named as the measure."""
     return ", ".join(f"{duck_number(m.name)} AS {m.name}" for m in spec.measures)
 
 

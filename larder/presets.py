@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class MeasureSpec:
+    """A numeric measure: table name, raw header name, inclusive bounds."""
+
     name: str
     header: str
     low: float | None = None
@@ -21,6 +23,8 @@ class MeasureSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """Descriptive columns and measures of one kind of table."""
+
     meta: tuple[str, ...]
     measures: tuple[MeasureSpec, ...]
 

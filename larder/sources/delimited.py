@@ -57,6 +57,7 @@ def normalize_export_columns(df: DataFrame) -> DataFrame:
 
 
 def strip_carriage_return(line: Column) -> Column:
+    """The line without one trailing carriage return."""
     return F.regexp_replace(line, "\r\\z", "")
 
 

@@ -12,4 +12,5 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a model saved by :func:`save_model`."""
     return PipelineModel.load(path)

@@ -55,4 +55,5 @@ def write_record(df: DataFrame, path: str) -> None:
 
 
 def read_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a run record written by :func:`write_record`."""
     return spark.read.schema(schema).json(path)

@@ -153,10 +153,12 @@ def start_clean_updates(
 
 
 def read_clean_updates(spark: SparkSession, output: str) -> DataFrame:
+    """Clean edits written so far, each once."""
     return read_batches(spark, f"{output}/clean", CLEAN_UPDATE_SCHEMA).drop("batch_id")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Failing edits written so far, each once, with the failed measures."""
     return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 
 
@@ -298,10 +300,12 @@ def start_clean_files(lines: DataFrame, output: str, checkpoint: str, available_
 
 
 def read_clean_files(spark: SparkSession, output: str) -> DataFrame:
+    """Clean records of the export files processed so far."""
     return read_batches(spark, f"{output}/records", CLEAN_FILE_SCHEMA).drop("batch_id")
 
 
 def read_failed_files(spark: SparkSession, output: str) -> DataFrame:
+    """Export files that failed the header check, with missing columns."""
     return read_batches(spark, f"{output}/failed_files", FAILED_FILE_SCHEMA).drop("batch_id")
 
 
