@@ -54,6 +54,12 @@ def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_count(spread(read_table(spark, tables_dir, "documents").select("text")), "text")
 
 
+def word_count_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word frequencies of ``documents.text`` per language."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("lang", "text"))
+    return words.word_counts_by(docs, "lang", "text")
+
+
 def word_count_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over the names of the product rows cleaning keeps."""
     return words.word_count(clean_products(spark, tables_dir), "product_name")
@@ -86,6 +92,10 @@ WORD_COUNT_BY_DOC_SQL = (
     f"SELECT doc, word, count(*)::BIGINT AS count FROM ({_duck_words('value', 'text_lines', 'doc')}) GROUP BY doc, word"
 )
 
+WORD_COUNT_BY_LANG_SQL = (
+    f"SELECT lang, word, count(*)::BIGINT AS count FROM ({_duck_words('text', 'documents', 'lang')}) GROUP BY lang, word"
+)
+
 TOP_WORDS_PER_DOC_SQL = f"""
 SELECT doc, rank, word, count FROM (
   SELECT doc, word, count, (row_number() OVER (PARTITION BY doc ORDER BY count DESC, word))::INTEGER AS rank
