@@ -318,10 +318,12 @@ def nutrition_clean_files_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 # DuckDB statements stating what the streams' final tables hold once all input
 # has arrived (views named as the tables).  Redelivered messages carry equal
-# payloads, so distinct rows without the arrival time are the distinct edits.
+# payloads, so any message of an update id stands for the edit; the statement
+# takes the earliest arrival.
 _DISTINCT_EDITS = f"""
-SELECT DISTINCT update_id, code, modified_at, product_name, brands, {', '.join(NUTRITION.features)}
-FROM product_updates
+SELECT update_id, code, modified_at, product_name, brands, {', '.join(NUTRITION.features)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY arrived_at) AS rn FROM product_updates
+) WHERE rn = 1
 """
 
 CLEAN_UPDATES_STREAM_SQL = f"""
