@@ -41,6 +41,12 @@ from larder.workspace import new_folder
 
 
 def _start(df: DataFrame, write, checkpoint: str, output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    """Start ``df`` with ``write`` as its micro-batch sink.
+
+    ``available_now=True`` processes everything that has arrived and stops
+    (scheduled runs); ``False`` keeps running, starting a batch as soon as
+    the previous one ends and new input exists.
+    """
     writer = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
