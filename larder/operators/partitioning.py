@@ -26,6 +26,25 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def for_iterations(df: DataFrame, per_core: int = 4) -> DataFrame:
+    """Partition a table that iterative work (a model fit) will read many
+    times: at least one partition per core, at most ``per_core`` per core.
+
+    A scan of a large table has one partition per file split; after cleaning
+    and projection to a few numbers each holds little data, and every k-means
+    iteration would schedule one task per split.  Coalescing (no shuffle) to a
+    few partitions per core keeps every core busy with far fewer tasks per
+    pass; a table with too few partitions is spread instead.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    partitions = df.rdd.getNumPartitions()
+    if partitions < cores:
+        return df.repartition(cores)
+    if partitions > per_core * cores:
+        return df.coalesce(per_core * cores)
+    return df
+
+
 def computed_once(df: DataFrame, keep: Sequence[str | Column], computed: Sequence[Column]) -> DataFrame:
     """Select ``keep`` and the aliased ``computed`` columns so that later
     filters see the computed values instead of re-evaluating them.

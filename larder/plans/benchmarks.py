@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import cleaning, clustering, reports
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import for_iterations
 from larder.presets import DEFAULT_SEED, LINEITEM
 from larder.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def silhouette_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_embeddings(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """K-means on standardised embeddings: size of each cluster and the
     assignment's silhouette on every row."""
-    scaled = standardized_embeddings(spread(read_table(spark, tables_dir, "embeddings"))).select("features")
+    scaled = standardized_embeddings(for_iterations(read_table(spark, tables_dir, "embeddings"))).select("features")
     cached = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = clustering.fit_vector_clusters(cached, k, seed)
@@ -74,7 +74,7 @@ def kmeans_lineitem(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
     """K-means on lineitem's four measures (standardised), profiled per
     cluster in original units."""
     features = LINEITEM.features
-    rows = spread(cleaning.drop_incomplete(read_table(spark, tables_dir, "lineitem").select(*features), features))
+    rows = for_iterations(cleaning.drop_incomplete(read_table(spark, tables_dir, "lineitem").select(*features), features))
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = clustering.fit_clusters(cached, features, k, seed)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators import cleaning, clustering, reports, sampling
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import for_iterations
 from larder.plans.products import NUTRITION_CLEAN_SQL
 from larder.presets import DEFAULT_K, DEFAULT_SEED, NUTRITION, TableSpec
 from larder.sources.models import load_model, save_model
@@ -110,8 +110,8 @@ def prepare_products(
     keep: Sequence[str] = (),
     with_meta: bool = False,
 ) -> PreparedProducts:
-    """Check columns, count the input, and persist its clean rows (spread
-    over the cores) and their count.
+    """Check columns, count the input, and persist its clean rows (a few
+    partitions per core, see ``for_iterations``) and their count.
 
     Only the measures are kept, plus ``keep`` columns and, with ``with_meta``,
     the descriptive columns (long free text that the fit never reads).  The
@@ -121,7 +121,7 @@ def prepare_products(
     rows_before = products.count()
     parsed = cleaning.parse_measures(products, spec, keep=keep)
     wanted = [*keep, *(spec.meta if with_meta else ()), *spec.features]
-    clean_rows = spread(parsed.where(cleaning.is_clean(spec)).select(*wanted))
+    clean_rows = for_iterations(parsed.where(cleaning.is_clean(spec)).select(*wanted))
     clean_rows = clean_rows.persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedProducts(clean_rows, rows_before, clean_rows.count())
 
@@ -304,7 +304,7 @@ def fit_products(
     writing anything.  The training rows are persisted only for the fit."""
     products = read_table(spark, tables_dir, PRODUCTS)
     clean_rows = cleaning.clean(products, NUTRITION, source=PRODUCTS)
-    training = spread(sampling.sample_bernoulli(clean_rows, sample_fraction, seed))
+    training = for_iterations(sampling.sample_bernoulli(clean_rows, sample_fraction, seed))
     # The fit reads only the measures; the descriptive columns stay lazy.
     cached = training.select(*NUTRITION.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -55,3 +55,14 @@ def test_no_cache_left_after_clustering(spark, sf001):
     before = spark.sparkContext._jsc.getPersistentRDDs().size()
     clustering.clustering_run(spark, sf001).collect()
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_training_tables_are_partitioned_for_iterations(spark):
+    from larder.operators.partitioning import for_iterations
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, numPartitions=cores * 10)
+    assert for_iterations(many).rdd.getNumPartitions() == cores * 4
+    few = spark.range(0, 1000, 1, numPartitions=1)
+    assert for_iterations(few).rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in for_iterations(many).collect()) == list(range(1000))
