@@ -33,7 +33,6 @@ from larder.sources.tables import read_table
 from larder.streaming.sinks import (
     read_batches,
     run_to_end,
-    split_batch_writer,
     table_stream,
     write_batch,
 )
@@ -82,23 +81,32 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Product edits: dedupe, clean, quarantine, score
 # ---------------------------------------------------------------------------
 
-UPDATE_COLUMNS = ["update_id", "code", "modified_at", *NUTRITION.columns]
+# The payload of an edit message.  Messages sharing an update id are one edit;
+# the one that arrived first counts (ties broken by the payload compared as
+# text, NULL lowest), so the result does not depend on arrival batching even
+# when a feed repeats an id with a different payload.
+EDIT_COLUMNS = ["code", "modified_at", *NUTRITION.columns]
+UPDATE_COLUMNS = ["update_id", *EDIT_COLUMNS]
 
 
-def distinct_updates(updates: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """One row per ``update_id``.  Without a window the state store remembers
-    every id (exact at any delay); with one, ids are forgotten once the
-    ``arrived_at`` watermark passes them, bounding state."""
-    if redelivery_window is None:
-        return updates.dropDuplicates(["update_id"])
-    return updates.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["update_id"])
+def earliest_messages(updates: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per update id: its earliest-arrived message (with ``extra``
+    columns carried along).
+
+    On a stream in update mode each batch emits the ids it touched with the
+    earliest message seen so far; the state store keeps one message per id.
+    On a table of such emitted versions it resolves the final message.  The
+    minimum of a struct is aggregated partially before the shuffle.
+    """
+    first = F.min(F.struct("arrived_at", *EDIT_COLUMNS, *extra)).alias("first")
+    return updates.groupBy("update_id").agg(first).select("update_id", "first.*")
 
 
 def classify_updates(updates: DataFrame) -> DataFrame:
     """Raw edit columns plus ``bad_features`` (empty for a clean edit)."""
-    keep = [c for c in UPDATE_COLUMNS if c not in NUTRITION.features]
+    keep = [c for c in updates.columns if c not in NUTRITION.features]
     return cleaning.with_parsed(updates, keep, NUTRITION).select(
-        *UPDATE_COLUMNS, cleaning.bad_features(NUTRITION).alias("bad_features")
+        *keep, *NUTRITION.features, cleaning.bad_features(NUTRITION).alias("bad_features")
     )
 
 
@@ -120,52 +128,47 @@ def quarantine_rows_of(classified: DataFrame) -> DataFrame:
     )
 
 
-CLEAN_UPDATE_SCHEMA = T.StructType(
-    [
+def _edit_fields() -> list[T.StructField]:
+    return [
         T.StructField("update_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
         T.StructField("code", T.StringType()),
         T.StructField("modified_at", T.TimestampType()),
-        *[T.StructField(m, T.StringType()) for m in NUTRITION.meta],
-        *[T.StructField(f, T.DoubleType()) for f in NUTRITION.features],
-    ]
-)
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("update_id", T.LongType()),
-        T.StructField("code", T.StringType()),
-        *[T.StructField(f, T.StringType()) for f in NUTRITION.features],
-        T.StructField("bad_features", T.ArrayType(T.StringType())),
+        *[T.StructField(c, T.StringType()) for c in NUTRITION.columns],
     ]
+
+
+EDIT_VERSION_SCHEMA = T.StructType(
+    [*_edit_fields(), T.StructField("bad_features", T.ArrayType(T.StringType()))]
 )
 
 
-def start_clean_updates(
-    updates: DataFrame,
-    output: str,
-    checkpoint: str,
-    redelivery_window: str | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Drop redelivered edits, then write clean edits to ``<output>/clean``
-    and failing ones to ``<output>/quarantine``, each edit once."""
-    classified = classify_updates(distinct_updates(updates, redelivery_window))
-    writer = split_batch_writer(
-        {
-            "clean": (f"{output}/clean", clean_rows_of),
-            "quarantine": (f"{output}/quarantine", quarantine_rows_of),
-        }
-    )
-    return _start(classified, writer, checkpoint, "append", available_now)
+def start_clean_updates(updates: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the earliest message of every update id and classify it; each
+    batch writes the ids it touched to ``<output>/edits``.  Clean edits and
+    the quarantine are read from there with :func:`read_clean_updates` and
+    :func:`read_quarantine`, each edit once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(classify_updates(batch), f"{output}/edits", batch_id)
+
+    return _start(earliest_messages(updates), write, checkpoint, "update", available_now)
+
+
+def read_edits(spark: SparkSession, output: str) -> DataFrame:
+    """Every edit written so far, once, as its earliest message."""
+    versions = read_batches(spark, f"{output}/edits", EDIT_VERSION_SCHEMA).drop("batch_id")
+    return earliest_messages(versions, ("bad_features",))
 
 
 def read_clean_updates(spark: SparkSession, output: str) -> DataFrame:
-    """Clean edits written so far, each once."""
-    return read_batches(spark, f"{output}/clean", CLEAN_UPDATE_SCHEMA).drop("batch_id")
+    """Clean edits written so far, each once, measures parsed."""
+    return clean_rows_of(read_edits(spark, output))
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Failing edits written so far, each once, with the failed measures."""
-    return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+    return quarantine_rows_of(read_edits(spark, output))
 
 
 def clean_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,28 +186,52 @@ def quarantined_updates_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return read_quarantine(spark, out)
 
 
+SCORE_VERSION_SCHEMA = T.StructType([*_edit_fields(), T.StructField("cluster_id", T.IntegerType())])
+
+
 def start_score_updates(
     updates: DataFrame,
     model_path: str,
     output: str,
     checkpoint: str,
-    redelivery_window: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Assign each distinct clean edit to a cluster of the saved model."""
+    """Assign each edit's earliest message, when clean, to a cluster of the
+    saved model; failing messages get no cluster.  Each batch writes the ids
+    it touched to ``output``; :func:`read_scores` resolves them."""
     model = load_model(model_path)
-    clean = clean_rows_of(classify_updates(distinct_updates(updates, redelivery_window)))
-    scored = model.transform(clean).select("update_id", "code", F.col("cluster_id").cast("int"))
-    return _start(scored, lambda df, i: write_batch(df, output, i), checkpoint, "append", available_now)
+    features = NUTRITION.features
+    clean = F.size("bad_features") == 0
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_updates(batch)
+        # The model reads the parsed measures under their own names; failing
+        # messages get zeros there (the assembler rejects NULL and NaN) and
+        # their cluster id is dropped afterwards.
+        numeric = classified.select(
+            "update_id",
+            "arrived_at",
+            *[c for c in EDIT_COLUMNS if c not in features],
+            *[F.col(f).alias(f"raw_{f}") for f in features],
+            "bad_features",
+            *[F.when(clean, parse_number(f)).otherwise(F.lit(0.0)).alias(f) for f in features],
+        )
+        scored = model.transform(numeric).select(
+            "update_id",
+            "arrived_at",
+            *[F.col(f"raw_{c}").alias(c) if c in features else F.col(c) for c in EDIT_COLUMNS],
+            F.when(clean, F.col("cluster_id")).cast("int").alias("cluster_id"),
+        )
+        write_batch(scored, output, batch_id)
 
+    return _start(earliest_messages(updates), write, checkpoint, "update", available_now)
 
-SCORE_SCHEMA = T.StructType(
-    [
-        T.StructField("update_id", T.LongType()),
-        T.StructField("code", T.StringType()),
-        T.StructField("cluster_id", T.IntegerType()),
-    ]
-)
+
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """``update_id, code, cluster_id`` for every clean edit scored so far."""
+    versions = read_batches(spark, output, SCORE_VERSION_SCHEMA).drop("batch_id")
+    first = earliest_messages(versions, ("cluster_id",))
+    return first.where(F.col("cluster_id").isNotNull()).select("update_id", "code", "cluster_id")
 
 
 def score_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +247,7 @@ def score_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
             f"{out}/checkpoint",
         )
     )
-    return read_batches(spark, f"{out}/scores", SCORE_SCHEMA).drop("batch_id")
+    return read_scores(spark, f"{out}/scores")
 
 
 # ---------------------------------------------------------------------------
@@ -323,12 +350,13 @@ def nutrition_clean_files_stream(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # DuckDB statements stating what the streams' final tables hold once all input
-# has arrived (views named as the tables).  Redelivered messages carry equal
-# payloads, so any message of an update id stands for the edit; the statement
-# takes the earliest arrival.
+# has arrived (views named as the tables).  The first-arrived message of each
+# update id stands for the edit; ties go to the smaller payload as text.
 _DISTINCT_EDITS = f"""
 SELECT update_id, code, modified_at, product_name, brands, {', '.join(NUTRITION.features)} FROM (
-  SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY arrived_at) AS rn FROM product_updates
+  SELECT *, row_number() OVER (
+    PARTITION BY update_id ORDER BY arrived_at, {', '.join(f'{c} NULLS FIRST' for c in EDIT_COLUMNS)}
+  ) AS rn FROM product_updates
 ) WHERE rn = 1
 """
 

@@ -63,6 +63,7 @@ def test_clean_updates_stream_dedupes_across_batches(spark, scratch_dir):
         run_to_end(jobs.start_clean_updates(folder_stream(spark, landing, schema, max_files=1), out, ckpt))
     clean = jobs.read_clean_updates(spark, out).collect()
     assert sorted(r.update_id for r in clean) == [1, 3, 4]
+    assert {r.update_id: r.product_name for r in clean}[1] == "name 1"
     assert {r.fat_100g for r in clean} == {1.5}
     quarantine = jobs.read_quarantine(spark, out).collect()
     assert sorted(r.update_id for r in quarantine) == [2, 5]
@@ -175,3 +176,15 @@ def test_upserts_independent_of_arrival_order(spark, sf001, scratch_dir):
             run_to_end(jobs.start_product_upserts(folder_stream(spark, landing, updates.schema, max_files=1), table, ckpt))
         got = sorted(map(tuple, jobs.read_product_table(spark, table).collect()), key=repr)
         assert got == expected
+
+
+def test_earliest_message_of_an_id_counts(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    schema = spark.createDataFrame([], UPDATE_SCHEMA).schema
+    late_bad = _update(7, 5, good=False)  # arrives later but is delivered first
+    early_good = _update(7, 1)
+    for batch in ([late_bad], [early_good]):
+        _land(spark, batch, UPDATE_SCHEMA, landing)
+        run_to_end(jobs.start_clean_updates(folder_stream(spark, landing, schema, max_files=1), out, ckpt))
+    assert [r.update_id for r in jobs.read_clean_updates(spark, out).collect()] == [7]
+    assert jobs.read_quarantine(spark, out).count() == 0
