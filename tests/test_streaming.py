@@ -188,3 +188,27 @@ def test_earliest_message_of_an_id_counts(spark, scratch_dir):
         run_to_end(jobs.start_clean_updates(folder_stream(spark, landing, schema, max_files=1), out, ckpt))
     assert [r.update_id for r in jobs.read_clean_updates(spark, out).collect()] == [7]
     assert jobs.read_quarantine(spark, out).count() == 0
+
+
+def test_scores_match_the_saved_model(spark, sf001, scratch_dir):
+    from larder.plans.clustering import run_clustering
+    from larder.sources.models import load_model
+    from larder.sources.tables import read_table
+
+    run = run_clustering(read_table(spark, sf001, "product_export"), f"{scratch_dir}/run", k=3)
+    updates = read_table(spark, sf001, "product_updates")
+    landing = f"{scratch_dir}/landing"
+    updates.write.parquet(landing)
+    run_to_end(jobs.start_clean_updates(folder_stream(spark, landing, updates.schema), f"{scratch_dir}/clean", f"{scratch_dir}/c1"))
+    run_to_end(
+        jobs.start_score_updates(
+            folder_stream(spark, landing, updates.schema), run.model_path, f"{scratch_dir}/scores", f"{scratch_dir}/c2"
+        )
+    )
+    clean = jobs.read_clean_updates(spark, f"{scratch_dir}/clean")
+    expected = sorted(
+        (r.update_id, r.code, r.cluster_id)
+        for r in load_model(run.model_path).transform(clean).select("update_id", "code", "cluster_id").collect()
+    )
+    got = sorted(tuple(r) for r in jobs.read_scores(spark, f"{scratch_dir}/scores").collect())
+    assert got == expected and len(got) > 0
