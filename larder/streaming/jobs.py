@@ -31,10 +31,12 @@ from larder.plans.words import WORD_COUNT_SQL
 from larder.presets import NUTRITION
 from larder.sources.tables import read_table
 from larder.streaming.sinks import (
-    read_batches,
+    compact,
+    read_log,
     run_to_end,
     table_stream,
-    write_batch,
+    write_log_batch,
+    write_snapshot,
 )
 from larder.workspace import new_folder
 
@@ -62,12 +64,22 @@ def start_word_count(lines: DataFrame, output: str, checkpoint: str, text: str =
     """Running word counts: the state store keeps one count per word, and each
     batch writes the words whose counts changed (update mode)."""
     counts = tokenize(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, lambda df, i: write_batch(df, output, i), checkpoint, "update", available_now)
+    return _start(counts, lambda df, i: write_log_batch(df, output, i), checkpoint, "update", available_now)
+
+
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """Counts only grow, so a word's latest count is its largest."""
+    return rows.groupBy("word").agg(F.max("count").alias("count"))
 
 
 def read_word_count(spark: SparkSession, output: str) -> DataFrame:
-    """Current counts: counts only grow, so a word's latest is its largest."""
-    return read_batches(spark, output, WORD_COUNT_SCHEMA).groupBy("word").agg(F.max("count").alias("count"))
+    """Current counts of the running word count."""
+    return read_log(spark, output, WORD_COUNT_SCHEMA, _latest_counts)
+
+
+def compact_word_count(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the current counts so reads start from them."""
+    return compact(spark, output, WORD_COUNT_SCHEMA, _latest_counts)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,15 +162,23 @@ def start_clean_updates(updates: DataFrame, output: str, checkpoint: str, availa
     :func:`read_quarantine`, each edit once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(classify_updates(batch), f"{output}/edits", batch_id)
+        write_log_batch(classify_updates(batch), f"{output}/edits", batch_id)
 
     return _start(earliest_messages(updates), write, checkpoint, "update", available_now)
 
 
+def _first_edits(rows: DataFrame) -> DataFrame:
+    return earliest_messages(rows, ("bad_features",))
+
+
 def read_edits(spark: SparkSession, output: str) -> DataFrame:
     """Every edit written so far, once, as its earliest message."""
-    versions = read_batches(spark, f"{output}/edits", EDIT_VERSION_SCHEMA).drop("batch_id")
-    return earliest_messages(versions, ("bad_features",))
+    return read_log(spark, f"{output}/edits", EDIT_VERSION_SCHEMA, _first_edits)
+
+
+def compact_edits(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the resolved edits so reads start from them."""
+    return compact(spark, f"{output}/edits", EDIT_VERSION_SCHEMA, _first_edits)
 
 
 def read_clean_updates(spark: SparkSession, output: str) -> DataFrame:
@@ -222,15 +242,18 @@ def start_score_updates(
             *[F.col(f"raw_{c}").alias(c) if c in features else F.col(c) for c in EDIT_COLUMNS],
             F.when(clean, F.col("cluster_id")).cast("int").alias("cluster_id"),
         )
-        write_batch(scored, output, batch_id)
+        write_log_batch(scored, output, batch_id)
 
     return _start(earliest_messages(updates), write, checkpoint, "update", available_now)
 
 
+def _first_scores(rows: DataFrame) -> DataFrame:
+    return earliest_messages(rows, ("cluster_id",))
+
+
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
     """``update_id, code, cluster_id`` for every clean edit scored so far."""
-    versions = read_batches(spark, output, SCORE_VERSION_SCHEMA).drop("batch_id")
-    first = earliest_messages(versions, ("cluster_id",))
+    first = read_log(spark, output, SCORE_VERSION_SCHEMA, _first_scores)
     return first.where(F.col("cluster_id").isNotNull()).select("update_id", "code", "cluster_id")
 
 
@@ -268,9 +291,10 @@ VERSION_SCHEMA = T.StructType(
 
 
 def write_product_base(export: DataFrame, table: str) -> None:
-    """Start the product table from an export: its latest row per barcode."""
+    """Start the product table from an export: its latest row per barcode,
+    published as the snapshot that precedes every batch."""
     snapshot = latest_export_rows(export, export.columns)
-    versions_from_snapshot(snapshot, PAYLOAD).write.mode("overwrite").parquet(f"{table}/base")
+    write_snapshot(versions_from_snapshot(snapshot, PAYLOAD), table, -1)
 
 
 def start_product_upserts(updates: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -280,19 +304,26 @@ def start_product_upserts(updates: DataFrame, table: str, checkpoint: str, avail
     versions = versions_from_updates(updates, PAYLOAD)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(newest_versions(batch, PAYLOAD), f"{table}/updates", batch_id)
+        write_log_batch(newest_versions(batch, PAYLOAD), table, batch_id)
 
     return _start(versions, merge, checkpoint, "append", available_now)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    return newest_versions(rows, PAYLOAD)
+
+
 def read_product_table(spark: SparkSession, table: str) -> DataFrame:
     """Current product table: one row per code, newest version winning."""
-    base = spark.read.schema(VERSION_SCHEMA).parquet(f"{table}/base")
-    updates = read_batches(spark, f"{table}/updates", VERSION_SCHEMA).drop("batch_id")
-    current = newest_versions(base.unionByName(updates), PAYLOAD)
+    current = read_log(spark, table, VERSION_SCHEMA, _newest)
     return current.select("code", *NUTRITION.meta, *NUTRITION.features, "modified_at", "source")
 
 
+def compact_product_table(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the current product versions so reads start from them."""
+    return compact(spark, table, VERSION_SCHEMA, _newest)
+
+
 def product_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start the product table from ``product_export``, stream
     ``product_updates`` into it, and return the current table."""
@@ -326,20 +357,25 @@ def start_clean_files(lines: DataFrame, output: str, checkpoint: str, available_
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
         check, _, clean = clean_export_lines(batch)
-        write_batch(clean, f"{output}/records", batch_id)
-        write_batch(check.where(~F.col("ok")).select("file_name", "missing"), f"{output}/failed_files", batch_id)
+        write_log_batch(clean, f"{output}/records", batch_id)
+        write_log_batch(check.where(~F.col("ok")).select("file_name", "missing"), f"{output}/failed_files", batch_id)
 
     return _start(lines, clean_batch, checkpoint, "append", available_now)
 
 
+def _as_written(rows: DataFrame) -> DataFrame:
+    """Each file arrives once, so its rows are final as written."""
+    return rows
+
+
 def read_clean_files(spark: SparkSession, output: str) -> DataFrame:
     """Clean records of the export files processed so far."""
-    return read_batches(spark, f"{output}/records", CLEAN_FILE_SCHEMA).drop("batch_id")
+    return read_log(spark, f"{output}/records", CLEAN_FILE_SCHEMA, _as_written)
 
 
 def read_failed_files(spark: SparkSession, output: str) -> DataFrame:
     """Export files that failed the header check, with missing columns."""
-    return read_batches(spark, f"{output}/failed_files", FAILED_FILE_SCHEMA).drop("batch_id")
+    return read_log(spark, f"{output}/failed_files", FAILED_FILE_SCHEMA, _as_written)
 
 
 def nutrition_clean_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

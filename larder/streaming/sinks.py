@@ -1,4 +1,14 @@
-"""Idempotent micro-batch tables and streaming sources."""
+"""Idempotent micro-batch tables and streaming sources.
+
+A stream's result table is a log: each micro-batch writes its rows to
+``<table>/batches/batch_id=<n>`` (overwriting its own earlier attempt), and a
+``resolve`` function turns the rows into the current table (latest version
+per key, largest count per word, ...).  :func:`compact` writes the resolved
+rows as a snapshot so that later reads start from it instead of from the
+first batch; a snapshot becomes visible only when its row is appended to
+``<table>/snapshot_index``, so an interrupted compaction leaves nothing half
+visible.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +17,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -46,6 +57,73 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], full)
 
 
+def write_log_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch of a log table."""
+    write_batch(df, f"{table}/batches", batch_id)
+
+
+def snapshot_through(spark: SparkSession, table: str) -> int | None:
+    """The last batch id covered by the newest published snapshot."""
+    index = f"{table}/snapshot_index"
+    try:
+        row = spark.read.schema("through long").parquet(index).agg(F.max("through")).first()
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return None
+    return row[0]
+
+
+def write_snapshot(df: DataFrame, table: str, through: int) -> None:
+    """Publish ``df`` as the snapshot covering batches up to ``through``."""
+    df.write.mode("overwrite").parquet(f"{table}/snapshots/through={through}")
+    spark = df.sparkSession
+    spark.createDataFrame([(through,)], "through long").write.mode("append").parquet(f"{table}/snapshot_index")
+
+
+def log_rows(spark: SparkSession, table: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """Unresolved rows of a log table: the newest snapshot and the batches
+    written after it (up to ``upto`` when given)."""
+    through = snapshot_through(spark, table)
+    batches = read_batches(spark, f"{table}/batches", schema)
+    if through is not None:
+        batches = batches.where(F.col("batch_id") > through)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") <= upto)
+    rows = batches.drop("batch_id")
+    if through is None:
+        return rows
+    return spark.read.schema(schema).parquet(f"{table}/snapshots/through={through}").unionByName(rows)
+
+
+def read_log(spark: SparkSession, table: str, schema: StructType, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current table of a log."""
+    return resolve(log_rows(spark, table, schema))
+
+
+def compact(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    resolve: Callable[[DataFrame], DataFrame],
+    through: int | None = None,
+) -> int | None:
+    """Write the resolved rows covering batches up to ``through`` (default:
+    every batch written) as a new snapshot and return its coverage.
+
+    Run it between runs of the stream (for example after an available-now
+    run), or pass the last batch id the running query has committed.  Old
+    snapshots and batches are left in place; later reads skip them.
+    """
+    current = snapshot_through(spark, table)
+    if through is None:
+        through = read_batches(spark, f"{table}/batches", schema).agg(F.max("batch_id")).first()[0]
+    if through is None or (current is not None and through <= current):
+        return current
+    write_snapshot(resolve(log_rows(spark, table, schema, upto=through)), table, through)
+    return through
+
+
 def split_batch_writer(
     outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
 ) -> Callable[[DataFrame, int], None]:

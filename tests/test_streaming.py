@@ -212,3 +212,38 @@ def test_scores_match_the_saved_model(spark, sf001, scratch_dir):
     )
     got = sorted(tuple(r) for r in jobs.read_scores(spark, f"{scratch_dir}/scores").collect())
     assert got == expected and len(got) > 0
+
+
+def test_compaction_keeps_results(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    first = [(i, "d", i, f"the cat {i % 3}") for i in range(20)]
+    second = [(100 + i, "d", i, f"a dog the {i % 2}") for i in range(15)]
+    schema = spark.createDataFrame([], LINE_SCHEMA).schema
+    _land(spark, first, LINE_SCHEMA, landing)
+    run_to_end(jobs.start_word_count(folder_stream(spark, landing, schema), out, ckpt))
+    assert jobs.compact_word_count(spark, out) == 0
+    assert jobs.compact_word_count(spark, out) == 0  # nothing new: no second snapshot
+    _land(spark, second, LINE_SCHEMA, landing)
+    run_to_end(jobs.start_word_count(folder_stream(spark, landing, schema), out, ckpt))
+    expected = {r.word: r["count"] for r in words.word_counts(spark.createDataFrame(first + second, LINE_SCHEMA)).collect()}
+    assert {r.word: r["count"] for r in jobs.read_word_count(spark, out).collect()} == expected
+    assert jobs.compact_word_count(spark, out) == 1
+    assert {r.word: r["count"] for r in jobs.read_word_count(spark, out).collect()} == expected
+    assert spark.read.parquet(f"{out}/snapshot_index").count() == 2
+
+
+def test_product_table_compaction(spark, sf001, scratch_dir):
+    from larder.sources.tables import read_table
+
+    updates = read_table(spark, sf001, "product_updates")
+    table, landing, ckpt = f"{scratch_dir}/table", f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+    jobs.write_product_base(read_table(spark, sf001, "product_export"), table)
+    halves = updates.randomSplit([0.5, 0.5], seed=3)
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.mode("append").parquet(landing)
+        run_to_end(jobs.start_product_upserts(folder_stream(spark, landing, updates.schema, max_files=1), table, ckpt))
+        if i == 0:
+            jobs.compact_product_table(spark, table)
+    got = sorted(map(tuple, jobs.read_product_table(spark, table).collect()), key=repr)
+    expected = sorted(map(tuple, jobs.product_updates_upsert(spark, sf001).collect()), key=repr)
+    assert got == expected
