@@ -17,7 +17,7 @@ _DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?
 _HEX = re.compile(r"[+-]?0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?")
 
 
-def reference_parse(raw):
+def expected_number(raw):
     if raw is None:
         return None
     text = raw.replace(",", ".").strip(_EDGE)
@@ -58,7 +58,7 @@ def test_parse_matches_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.d for r in df.select(parse_number("s").alias("d")).collect()]
     for raw, value in zip(values, got):
-        want = reference_parse(raw)
+        want = expected_number(raw)
         if want is None or value is None:
             assert value is None and want is None, repr(raw)
         elif math.isnan(want):

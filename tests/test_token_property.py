@@ -14,7 +14,7 @@ from larder.functions import tokens
 _WS = re.compile("[ \t\n\x0b\x0c\r]+")
 
 
-def reference_tokens(text):
+def expected_tokens(text):
     if text is None:
         return []
     return [t for t in _WS.split(text.lower()) if t]
@@ -29,4 +29,4 @@ def test_tokens_match_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.t for r in df.select(tokens("s").alias("t")).collect()]
     for raw, value in zip(values, got):
-        assert value == reference_tokens(raw), repr(raw)
+        assert value == expected_tokens(raw), repr(raw)
