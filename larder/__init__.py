@@ -1,8 +1,8 @@
 """larder: Spark-native cleaning, clustering and word counting for large tables.
 
 The package is a set of plain functions from DataFrames to DataFrames (or fitted
-MLlib models).  Nothing here creates, configures or stops a SparkSession; the
-caller owns the session.
+MLlib models).  The caller owns the SparkSession; only the command-line entry
+for submitted jobs (``larder/cli.py``) creates one.
 
 Sub-packages:
 
