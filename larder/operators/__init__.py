@@ -1,2 +1,2 @@
 """Composable DataFrame operators.  Each takes and returns DataFrames (or a
-fitted model) and never creates, configures or stops the session."""
+fitted model) and never creates or stops the session."""
