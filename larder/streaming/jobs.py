@@ -5,6 +5,8 @@ Each job has a ``start_*`` function taking a streaming DataFrame and explicit
 output and checkpoint folders, a ``read_*`` function giving the result table
 as a batch DataFrame, and a ``(spark, tables_dir)`` function that runs the
 job over a table as its source until everything available is processed.
+Result tables are micro-batch logs (see ``larder.streaming.sinks``); the
+``compact_*`` functions snapshot them between runs.
 """
 
 from __future__ import annotations
