@@ -66,3 +66,19 @@ def test_training_tables_are_partitioned_for_iterations(spark):
     few = spark.range(0, 1000, 1, numPartitions=1)
     assert for_iterations(few).rdd.getNumPartitions() == cores
     assert sorted(r.id for r in for_iterations(many).collect()) == list(range(1000))
+
+
+def test_small_side_broadcast_only_within_bounds(spark):
+    from larder.operators.joins import join_small
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only the explicit hint may broadcast
+    try:
+        assert "BroadcastExchange" in _plan(join_small(big, small, "k"))
+        assert "BroadcastExchange" not in _plan(join_small(big, small, "k", row_limit=5))
+        assert "BroadcastExchange" not in _plan(join_small(big, small, "k", byte_limit=10))
+        assert join_small(big, small, "k", row_limit=5).count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
