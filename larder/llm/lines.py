@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import key_of, lookup
+from larder.llm.tables import key_of, lookup, stored
 from larder.sources.tables import read_table
 
 RATIO = 0.05
@@ -46,14 +46,10 @@ def boilerplate_lines(pages: DataFrame, ratio: float, least_pages: int) -> DataF
         "site_key", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("lines"))).alias("line")
     ).distinct()
     counted = found.groupBy("site_key", "line").agg(F.count(F.lit(1)).alias("pages"))
+    counted = stored(counted.where((F.col("pages") >= least_pages) | F.col("line").isNull()), "frequent-lines")
     totals = counted.where("line IS NULL").select("site_key", F.col("pages").alias("total"))
-    often = counted.where((F.col("pages") >= least_pages) & F.col("line").isNotNull())
-    return (
-        lookup(often, totals, "site_key")
-        .where(F.col("pages") > ratio * F.col("total"))
-        .groupBy("site_key")
-        .agg(F.collect_list("line").alias("boilerplate"))
-    )
+    often = lookup(counted.where("line IS NOT NULL"), totals, "site_key").where(F.col("pages") > ratio * F.col("total"))
+    return stored(often.groupBy("site_key").agg(F.collect_list("line").alias("boilerplate")), "boilerplate")
 
 
 def drop_boilerplate(
@@ -95,5 +91,5 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select(
         "page_id", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), html_lines("html").alias("text")
     )
-    cleaned = drop_boilerplate(pages.repartition("page_id"), "host")
+    cleaned = drop_boilerplate(stored(pages, "page-texts"), "host")
     return cleaned.select("row.page_id", "row.host", "text", "n_lines", "n_dropped")
