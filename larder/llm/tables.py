@@ -13,12 +13,24 @@ from larder.workspace import new_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read
-    back: later steps reuse the rows, and lost executors cost no recomputation."""
-    folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    back: later steps reuse the rows, and lost executors cost no recomputation.
+
+    ``batch_rows`` bounds the rows that Python workers hold at a time while the
+    table is written; the session's setting is put back afterwards."""
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, name)
+    usual = spark.conf.get(BATCH_ROWS)
+    try:
+        if batch_rows:
+            spark.conf.set(BATCH_ROWS, batch_rows)
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def key_of(col: str | Column) -> Column:
