@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.labelled import held_out, training_sample
+from larder.llm.tables import stored
 from larder.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,30 +58,21 @@ def gram_hashes(text: str) -> Iterator[np.ndarray]:
                 yield mixed >> np.uint32(32 - BITS)
 
 
-def fit_grams(grams: list[np.ndarray], toxic: np.ndarray, steps: int = 400, penalty: float = 5e-4) -> GramModel:
-    """Fit to texts given as arrays of distinct hashes.  Without both labels
-    nothing can be learnt, and every text scores the share of toxic ones."""
+def fit_grams(
+    grams: list[np.ndarray], toxic: np.ndarray, telling: np.ndarray, ratio: np.ndarray, steps: int = 400, penalty: float = 5e-4
+) -> GramModel:
+    """Fit to texts given as arrays of distinct hashes, all of them among the
+    sorted ``telling`` ones with their log-count ratios.  Without both labels or
+    such n-grams nothing can be learnt, and every text scores the share of toxic
+    ones."""
     toxic = np.asarray(toxic, float)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     nothing = GramModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-    if len(set(toxic)) < 2:
+    if len(set(toxic)) < 2 or not len(telling):
         return nothing
-    every, owner = np.concatenate(grams), np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    with_toxic = np.bincount(every[toxic[owner] == 1], minlength=1 << BITS) + 1.0
-    without = np.bincount(every[toxic[owner] == 0], minlength=1 << BITS) + 1.0
-    ratio = np.log(with_toxic / (toxic.sum() + 2)) - np.log(without / ((1 - toxic).sum() + 2))
-    # N-grams whose ratio may well be chance tell nothing.
-    telling = np.flatnonzero(np.abs(ratio) > 3 * np.sqrt(1 / with_toxic + 1 / without))
-    if not len(telling):
-        return nothing
-    place = np.full(1 << BITS, -1)
-    place[telling] = np.arange(len(telling))
-    column = place[every]
-    row, column = owner[column >= 0], column[column >= 0]
-    scale = ratio[telling]
-    # Accelerated proximal gradient on the mean log-loss.
-    weights = ahead = np.zeros(len(telling))
-    offset, momentum, n = nothing.offset, 1.0, len(toxic)
+    row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    column = np.searchsorted(telling, np.concatenate(grams))
+    scale, n = np.asarray(ratio, float), len(toxic)
     # The largest curvature, by power iteration, bounds the step.
     along = np.ones(len(telling))
     for _ in range(20):
@@ -89,6 +81,9 @@ def fit_grams(grams: list[np.ndarray], toxic: np.ndarray, steps: int = 400, pena
         length = np.linalg.norm(along)
         along /= length
     rate = 4 * n / length
+    # Accelerated proximal gradient on the mean log-loss.
+    weights = ahead = np.zeros(len(telling))
+    offset, momentum = nothing.offset, 1.0
     for _ in range(steps):
         value = np.bincount(row, (scale * ahead)[column], n) + offset
         error = 1 / (1 + np.exp(-np.clip(value, -30, 30))) - toxic
@@ -120,23 +115,41 @@ def toxicity_score(text: str | Column, model: GramModel) -> Column:
     return score(text)
 
 
-def distinct_grams(text: str | Column) -> Column:
-    """A text's distinct n-gram hashes as 32-bit integers in a binary value."""
+def distinct_grams(text: str | Column, among: np.ndarray | None = None) -> Column:
+    """A text's distinct n-gram hashes, or those ``among`` the given ones."""
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<int>")
     def grams(texts: pd.Series) -> pd.Series:
-        none = np.zeros(0, np.uint32)
-        return texts.map(lambda t: np.unique(np.concatenate([none, *gram_hashes(t)])).tobytes())
+        def held(text: str) -> np.ndarray:
+            found = np.unique(np.concatenate([np.zeros(0, np.uint32), *gram_hashes(text)])).astype(np.int32)
+            return found if among is None else found[np.isin(found, among)]
+
+        return texts.map(held)
 
     return grams(text)
 
 
+def telling_grams(sample: DataFrame) -> pd.DataFrame:
+    """``gram, ratio``: n-grams of the labelled texts whose log-count ratio is
+    over three standard errors from chance, sorted."""
+    total = sample.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count(F.lit(1)).alias("n")).first()
+    counts = sample.select("label", F.explode(distinct_grams("text")).alias("gram")).groupBy("gram").agg(
+        (F.sum("label") + 1).alias("toxic"), (F.count(F.lit(1)) - F.sum("label") + 1).alias("other")
+    )
+    odds = F.log(F.col("toxic") / F.col("other")) + F.lit(float(np.log((total["n"] - total["toxic"] + 2) / (total["toxic"] + 2))))
+    chance = F.sqrt(1 / F.col("toxic") + 1 / F.col("other"))
+    return counts.select("gram", odds.alias("ratio")).where(F.abs(odds) > 3 * chance).toPandas().sort_values("gram")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> GramModel:
     """Fit to a bounded sample of the labelled documents outside the held-out
-    fold; equal texts count once."""
-    sample = training_sample(docs, labels, "toxic", rows).dropDuplicates(["text"])
-    found = sample.select(distinct_grams("text").alias("grams"), "label").toPandas()
-    return fit_grams([np.frombuffer(g, np.uint32) for g in found["grams"]], found["label"].to_numpy())
+    fold; equal texts count once.  N-grams are counted where the texts lie, and
+    only the telling ones come together for the fit."""
+    sample = stored(training_sample(docs, labels, "toxic", rows).dropDuplicates(["text"]), "toxicity-sample")
+    telling = telling_grams(sample)
+    grams = telling["gram"].to_numpy(np.int32)
+    found = sample.select(distinct_grams("text", grams).alias("grams"), "label").toPandas()
+    return fit_grams(found["grams"].tolist(), found["label"].to_numpy(), grams, telling["ratio"].to_numpy())
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
