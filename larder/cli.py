@@ -26,7 +26,6 @@ from larder.operators.words import word_count
 from larder.plans.clustering import run_clustering
 from larder.presets import DEFAULT_K, DEFAULT_SEED
 from larder.sources.delimited import normalize_export_columns, read_delimited
-from larder.sources.reports import write_report
 from larder.sources.text import read_text
 
 
@@ -75,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             counts = word_count(read_text(spark, args.input))
             if args.output:
-                write_report(counts, args.output)
+                counts.write.mode("overwrite").option("header", True).csv(args.output)
             counts.show(args.top, truncate=False)
     finally:
         if owned:

@@ -46,6 +46,12 @@ def clustering_pipeline(
     )
 
 
+def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the raw feature vector and its z-scores, one output row per row."""
+    stages = clustering_pipeline(features, k=2, seed=0).getStages()[:2]
+    return Pipeline(stages=stages).fit(rows).transform(rows)
+
+
 def fit_clusters(
     training: DataFrame,
     features: Sequence[str],

@@ -8,41 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute ``df`` round-robin over one partition per core when it has
-    fewer partitions than cores.
-
-    A large input already has far more splits than cores and is returned
-    unchanged.  A small input is spread so every core shares CPU-heavy or
-    iterative work; the partition count can even overstate its parallelism,
-    since a Parquet file is split by bytes but read by row group, so a file
-    with one large row group yields several splits of which one holds all
-    rows.  Filters and column selections above the result still reach the
-    scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def for_iterations(df: DataFrame, per_core: int = 4) -> DataFrame:
-    """Partition a table that iterative work (a model fit) will read many
-    times: at least one partition per core, at most ``per_core`` per core.
+def for_iterations(df: DataFrame) -> DataFrame:
+    """Even out a table that iterative work (a model fit) will read many times.
 
-    A scan of a large table has one partition per file split; after cleaning
-    and projection to a few numbers each holds little data, and every k-means
-    iteration would schedule one task per split.  Coalescing (no shuffle) to a
-    few partitions per core keeps every core busy with far fewer tasks per
-    pass; a table with too few partitions is spread instead.
+    Spark reads and cleans the input with all of its splits and only then deals
+    the rows, by now a few numbers each, into partitions of its advisory size;
+    their number follows from the data, not from the cores at hand.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    if partitions < cores:
-        return df.repartition(cores)
-    if partitions > per_core * cores:
-        return df.coalesce(per_core * cores)
-    return df
+    return df.hint("rebalance")
 
 
 def computed_once(df: DataFrame, keep: Sequence[str | Column], computed: Sequence[Column]) -> DataFrame:

@@ -386,9 +386,8 @@ def scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training row's raw feature vector and its z-scores."""
-    fitted = fit_products(spark, tables_dir)
-    assembler, scaler, _ = clustering.model_stages(fitted.model)
-    scaled = scaler.transform(assembler.transform(fitted.training))
+    clean_rows = cleaning.clean(read_table(spark, tables_dir, PRODUCTS), NUTRITION, source=PRODUCTS)
+    scaled = clustering.standardize(clean_rows, NUTRITION.features)
     return scaled.select(
         *NUTRITION.meta,
         clustering.as_array("raw_features"),

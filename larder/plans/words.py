@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import words
-from larder.operators.partitioning import spread
 from larder.plans.duckdb_sql import duck_tokens
 from larder.plans.products import NUTRITION_CLEAN_SQL, clean_products
 from larder.sources.tables import read_table
@@ -14,7 +13,7 @@ LINES = "text_lines"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, LINES))
+    return read_table(spark, tables_dir, LINES)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,12 +50,12 @@ def top_words_per_doc(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word count over ``documents.text``."""
-    return words.word_count(spread(read_table(spark, tables_dir, "documents").select("text")), "text")
+    return words.word_count(read_table(spark, tables_dir, "documents").select("text"), "text")
 
 
 def word_count_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies of ``documents.text`` per language."""
-    docs = spread(read_table(spark, tables_dir, "documents").select("lang", "text"))
+    docs = read_table(spark, tables_dir, "documents").select("lang", "text")
     return words.word_counts_by(docs, "lang", "text")
 
 

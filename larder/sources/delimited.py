@@ -41,8 +41,10 @@ _FIELD = '\t("[^"]*"[^\t]*|"[^"]*\\z|[^\t]*)'
 
 def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t", **options) -> DataFrame:
     """Delimited files with a header row, every column a string.  Empty
-    fields are NULL; short rows are padded with NULL."""
-    reader = spark.read.option("header", True).option("sep", sep)
+    fields are NULL; short rows are padded with NULL.  A file whose header
+    differs from the first one's fails the read, since its values would end up
+    in the wrong columns."""
+    reader = spark.read.option("header", True).option("enforceSchema", False).option("sep", sep)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.csv(path)

@@ -197,3 +197,11 @@ def test_keyed_training_sample_is_repeatable(spark, products, scratch_dir):
     expected = sampling.sample_keyed(clean(products, NUTRITION, keep=("code",)), "code", 0.5, 42).count()
     assert a.record["rows_for_training"] == b.record["rows_for_training"] == expected
     assert 0 < expected < 300
+
+
+def test_standardize_returns_one_row_per_input_row(spark):
+    from larder.operators.clustering import standardize
+
+    for n in (1, 3):
+        rows = spark.createDataFrame([(float(i), float(i * i)) for i in range(n)], "a double, b double")
+        assert standardize(rows, ["a", "b"]).count() == n

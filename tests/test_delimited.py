@@ -77,3 +77,17 @@ def test_strict_file_cleaning_names_missing_columns(lines):
     assert {r.file_name for r in clean.collect()} <= {"a.tsv", "b.tsv"}
     with pytest.raises(ValueError, match="brands, salt_100g"):
         clean_export_lines(lines, strict=True)
+
+
+def test_files_with_other_column_orders_are_refused(spark, scratch_dir):
+    from pathlib import Path
+
+    import pytest
+
+    from larder.sources.delimited import read_delimited
+
+    for name, text in (("a.tsv", "fat\tsalt\n1\t2\n"), ("b.tsv", "salt\tfat\n2\t1\n")):
+        Path(scratch_dir, name).write_text(text)
+    assert read_delimited(spark, f"{scratch_dir}/a.tsv").first()["salt"] == "2"
+    with pytest.raises(Exception, match="(?i)header"):
+        read_delimited(spark, [f"{scratch_dir}/a.tsv", f"{scratch_dir}/b.tsv"]).collect()

@@ -57,15 +57,14 @@ def test_no_cache_left_after_clustering(spark, sf001):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
 
 
-def test_training_tables_are_partitioned_for_iterations(spark):
+def test_training_tables_keep_their_splits_while_cleaned(spark):
     from larder.operators.partitioning import for_iterations
 
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, numPartitions=cores * 10)
-    assert for_iterations(many).rdd.getNumPartitions() == cores * 4
-    few = spark.range(0, 1000, 1, numPartitions=1)
-    assert for_iterations(few).rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in for_iterations(many).collect()) == list(range(1000))
+    many = spark.range(0, 1000, 1, 100).selectExpr("id", "id * 2 AS x")
+    evened = for_iterations(many)
+    assert many.rdd.getNumPartitions() == 100
+    assert "REBALANCE" in _physical(evened)
+    assert sorted(r.id for r in evened.collect()) == list(range(1000))
 
 
 def test_small_side_broadcast_only_within_bounds(spark):
