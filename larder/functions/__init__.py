@@ -3,7 +3,6 @@ stays inside the JVM (no Python UDFs), so it joins whole-stage code generation.
 """
 
 from larder.functions.numbers import (
-    is_nan_text,
     parse_number,
     parse_number_strict,
 )
@@ -12,7 +11,6 @@ from larder.functions.hashing import keyed_hash_prefix, keyed_threshold
 
 __all__ = [
     "ASCII_WHITESPACE",
-    "is_nan_text",
     "keyed_hash_prefix",
     "keyed_threshold",
     "parse_number",

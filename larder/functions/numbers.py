@@ -30,11 +30,6 @@ def decimal_text(raw: Column | str) -> Column:
     return F.translate(_as_col(raw), ",", ".")
 
 
-def is_nan_text(raw: Column | str) -> Column:
-    """True when the (comma-normalised) text spells a signed NaN."""
-    return decimal_text(raw).rlike(_NAN_TEXT)
-
-
 def parse_number(raw: Column | str) -> Column:
     """Lenient parse: malformed text becomes NULL, NULL stays NULL.
 

@@ -90,11 +90,6 @@ def drop_incomplete(df: DataFrame, features: Iterable[str]) -> DataFrame:
     return df.where(is_complete(list(features)))
 
 
-def within_bounds(df: DataFrame, measures: Iterable[MeasureSpec]) -> DataFrame:
-    """Keep rows whose measures lie in their inclusive ranges (drop, not clip)."""
-    return df.where(in_bounds(list(measures)))
-
-
 def clean(
     df: DataFrame,
     spec: TableSpec = NUTRITION,

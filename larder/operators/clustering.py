@@ -85,16 +85,6 @@ def model_stages(model: PipelineModel) -> tuple[VectorAssembler, StandardScalerM
     return assembler, scaler, kmeans
 
 
-def prediction_col(model: PipelineModel) -> str:
-    """Name of the column the model writes cluster ids to."""
-    return model_stages(model)[2].getPredictionCol()
-
-
-def feature_names(model: PipelineModel) -> list[str]:
-    """The model's input features in assembly order."""
-    return list(model_stages(model)[0].getInputCols())
-
-
 def assign_clusters(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``raw_features``, ``features`` and the cluster id to ``df``."""
     return model.transform(df)

@@ -67,3 +67,9 @@ def cluster_examples(
         F.col(cluster_col).alias(out_col), *meta, *features, F.row_number().over(w).alias("_rank")
     )
     return ranked.where(F.col("_rank") <= n).orderBy(out_col, "_rank").drop("_rank")
+
+
+def as_table(report: DataFrame) -> DataFrame:
+    """A report of a few rows as a table of its own, which outlives the cached
+    rows that it was computed from."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)

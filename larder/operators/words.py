@@ -9,20 +9,11 @@ Spark's binary string order, which is code-point order.
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import tokens
-from larder.workspace import checkpoint_root
-
-# Task code defined here is shipped to Python workers by value, so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _text(col: str | Column) -> Column:
@@ -138,69 +129,24 @@ def approx_distinct_words(
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Emits ``(word, count)`` for the surviving counters and one
-    ``(NULL, tokens in the partition)`` row.  Every count underestimates the
-    true partition count by at most ``tokens / (capacity + 1)``.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = _prune(counts, capacity)
-        if len(counts) > capacity:
-            counts = _prune(counts, capacity)
-        out = pd.DataFrame({"word": counts.index.astype(object), "count": counts.values})
-        yield pd.concat(
-            [out, pd.DataFrame({"word": [None], "count": [total]})], ignore_index=True
-        )
-
-    return summarise
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Subtract the (capacity+1)-th largest count and drop non-positive ones."""
-    delta = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - delta
-    return reduced[reduced > 0]
-
-
 def frequent_words(
     df: DataFrame, text: str | Column = "value", support: float = 0.001
 ) -> DataFrame:
     """Approximate heavy hitters: words holding at least ``support`` of all
     tokens, with estimated counts.
 
-    Each task keeps a Misra-Gries summary of ``ceil(4 / support)`` counters,
-    so its counts are low by at most ``support / 4`` of its tokens; summaries
-    are summed per word across tasks (a shuffle of at most that many rows per
-    task), giving a global underestimate within ``support / 4 * N``.  Words
-    whose estimate reaches ``0.75 * support * N`` are reported: every word at
-    ``support`` or above is found, none below ``support / 2`` is, and every
-    estimate is within ``support / 2 * N``.
-
-    The merged summaries are checkpointed so the total ``N`` and the report
-    come from one scan of the text.
+    One aggregate counts the tokens and keeps a frequent-items sketch of
+    ``12 / support`` words, whose estimates are off by less than a quarter of
+    ``support``.  Words whose estimate reaches three quarters of it are
+    reported: every word at ``support`` or above is found and none below half
+    of it is.  Sketches merge map-side, one per task.
     """
     if not 0 < support < 1:
         raise ValueError(f"support must be in (0, 1), got {support}")
-    capacity = math.ceil(4 / support)
-    checkpoint_root(df.sparkSession)
-    summaries = tokenize(df, text).mapInPandas(
-        _misra_gries(capacity), "word string, count bigint"
-    )
-    merged = (
-        summaries.groupBy("word").agg(F.sum("count").alias("est_count")).checkpoint(eager=True)
+    top = F.expr(f"approx_top_k(word, {math.ceil(2 / support)}, {math.ceil(12 / support)})")
+    found = tokenize(df, text).agg(F.count(F.lit(1)).alias("tokens"), top.alias("top"))
+    return (
+        found.select("tokens", F.inline("top"))
+        .where(F.col("count") >= 0.75 * support * F.col("tokens"))
+        .select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("est_count"))
     )
-    total = merged.where(F.col("word").isNull()).select("est_count").first()
-    n_tokens = int(total[0]) if total is not None and total[0] is not None else 0
-    return merged.where(
-        F.col("word").isNotNull() & (F.col("est_count") >= F.lit(0.75 * support * n_tokens))
-    ).select("word", F.col("est_count").cast("bigint").alias("est_count"))

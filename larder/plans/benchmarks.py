@@ -59,14 +59,11 @@ def kmeans_embeddings(spark: SparkSession, tables_dir: str, k: int = 10, seed: i
         model = clustering.fit_vector_clusters(cached, k, seed)
         predictions = model.transform(cached)
         score = clustering.silhouette(predictions, "cluster_id") if clustering.cluster_count(model) >= 2 else None
+        sizes = reports.as_table(reports.cluster_sizes(predictions, out_col="cluster_id"))
     finally:
         cached.unpersist()
-    return (
-        model.transform(scaled)
-        .groupBy(F.col("cluster_id").cast("int").alias("cluster_id"))
-        .agg(F.count(F.lit(1)).alias("cluster_count"))
-        .select("cluster_id", "cluster_count", F.lit(score).cast("double").alias("silhouette"))
-        .orderBy("cluster_id")
+    return sizes.select(
+        F.col("cluster_id").cast("int"), F.col("count").alias("cluster_count"), F.lit(score).cast("double").alias("silhouette")
     )
 
 
@@ -78,9 +75,9 @@ def kmeans_lineitem(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = clustering.fit_clusters(cached, features, k, seed)
+        profile = reports.as_table(reports.cluster_profile(clustering.assign_clusters(model, cached), features))
     finally:
         cached.unpersist()
-    profile = reports.cluster_profile(clustering.assign_clusters(model, rows), features)
     return profile.withColumn("cluster_id", F.col("cluster_id").cast("int"))
 
 

@@ -5,8 +5,9 @@ count the funnel, sample the training rows, refuse too few rows, fit the
 assembler/scaler/k-means pipeline, score the silhouette, profile the
 clusters, then save the model, the reports and -- last, as the completion
 marker -- the run record.  Nothing is written until fitting and scoring have
-finished, and every output replaces the previous run's, so a stopped run
-rerun with the same parameters leaves exactly one complete run.
+finished.  Outputs replace those of a stopped run, so a rerun leaves exactly one
+complete run; a folder that already holds a complete run is refused, so its
+record never stands beside another run's model.
 
 Scale notes: the funnel is one conditional aggregate over the parsed rows;
 the training rows are persisted once (the scaler pass, up to 20 k-means
@@ -33,7 +34,7 @@ from larder.operators.partitioning import for_iterations
 from larder.plans.products import NUTRITION_CLEAN_SQL
 from larder.presets import DEFAULT_K, DEFAULT_SEED, NUTRITION, TableSpec
 from larder.sources.models import load_model, save_model
-from larder.sources.reports import read_record, read_report, write_record, write_report
+from larder.sources.reports import has_record, read_record, read_report, write_record, write_report
 from larder.sources.tables import read_table
 from larder.workspace import new_folder
 
@@ -168,7 +169,8 @@ def run_clustering(
     are the keyed sample (a hash of seed and that column), the same under any
     partitioning; otherwise a seeded Bernoulli sample.
 
-    Raises ``ValueError`` on missing columns or fewer than ``k`` training rows.
+    Raises ``ValueError`` on missing columns or fewer than ``k`` training rows,
+    and ``FileExistsError`` if ``output_dir`` holds a complete run.
     """
     started = datetime.now(timezone.utc)
     run_id = run_id or new_run_id(started)
@@ -176,6 +178,8 @@ def run_clustering(
         raise ValueError(f"k must be at least 2, got {k}.")
     if sample_fraction < 0:
         raise ValueError(f"Sample fraction must be non-negative, got {sample_fraction}.")
+    if has_record(products.sparkSession, f"{output_dir}/metrics.json"):
+        raise FileExistsError(f"{output_dir} already holds a complete run; choose another folder.")
     owned = prepared is None
     keep = (sample_key,) if sample_key else ()
     prepared = prepared or prepare_products(products, spec, input_name, keep, with_meta=legacy)
@@ -286,6 +290,7 @@ class FittedProducts:
 
     training: DataFrame
     model: PipelineModel
+    report: DataFrame | None = None
 
     @property
     def predictions(self) -> DataFrame:
@@ -299,9 +304,11 @@ def fit_products(
     seed: int = DEFAULT_SEED,
     sample_fraction: float = 1.0,
     cluster_col: str = "cluster_id",
+    report: Callable[[DataFrame], DataFrame] | None = None,
 ) -> FittedProducts:
     """Fit the pipeline on the training rows of ``product_export`` without
-    writing anything.  The training rows are persisted only for the fit."""
+    writing anything.  The training rows are persisted only for the fit and for
+    ``report``, a small table computed from their assigned measures."""
     products = read_table(spark, tables_dir, PRODUCTS)
     clean_rows = cleaning.clean(products, NUTRITION, source=PRODUCTS)
     training = for_iterations(sampling.sample_bernoulli(clean_rows, sample_fraction, seed))
@@ -312,9 +319,10 @@ def fit_products(
         if rows < k:
             raise min_rows_error(k, rows)
         model = clustering.fit_clusters(cached, NUTRITION.features, k, seed, cluster_col)
+        found = reports.as_table(report(clustering.assign_clusters(model, cached))) if report else None
     finally:
         cached.unpersist()
-    return FittedProducts(training, model)
+    return FittedProducts(training, model, found)
 
 
 def _product_columns() -> list[str]:
@@ -329,26 +337,22 @@ def cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cluster: size and the unscaled mean of each measure."""
-    fitted = fit_products(spark, tables_dir)
-    return reports.cluster_profile(fitted.predictions, NUTRITION.features).select(
+    fitted = fit_products(spark, tables_dir, report=lambda rows: reports.cluster_profile(rows, NUTRITION.features))
+    return fitted.report.select(
         F.col("cluster_id").cast("int"), "cluster_count", *[f"avg_{f}" for f in NUTRITION.features]
     )
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy report: training rows per cluster."""
-    fitted = fit_products(spark, tables_dir)
-    return reports.cluster_sizes(fitted.predictions, "cluster_id").select(
-        F.col("cluster").cast("int"), "count"
-    )
+    fitted = fit_products(spark, tables_dir, report=reports.cluster_sizes)
+    return fitted.report.select(F.col("cluster").cast("int"), "count")
 
 
 def cluster_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy report: the profile as ``cluster, count, avg_*``."""
-    fitted = fit_products(spark, tables_dir)
-    return reports.cluster_means(fitted.predictions, NUTRITION.features).withColumn(
-        "cluster", F.col("cluster").cast("int")
-    )
+    fitted = fit_products(spark, tables_dir, report=lambda rows: reports.cluster_means(rows, NUTRITION.features))
+    return fitted.report.withColumn("cluster", F.col("cluster").cast("int"))
 
 
 def cluster_examples(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -361,9 +365,8 @@ def cluster_examples(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 
 def silhouette_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's silhouette over standardised training rows, one row."""
-    fitted = fit_products(spark, tables_dir)
-    score = clustering.silhouette(fitted.predictions, "cluster_id")
-    return spark.createDataFrame([(score,)], "silhouette double")
+    score = lambda rows: spark.createDataFrame([(clustering.silhouette(rows, "cluster_id"),)], "silhouette double")
+    return fit_products(spark, tables_dir, report=score).report
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,7 +517,8 @@ def run_grid_over(
 ) -> list[tuple]:
     """Run the job once per ``run_id, k, sample_fraction, seed`` row of
     ``params`` (a small configuration table), each saving its model and record
-    under ``<output_dir>/<run_id>``.
+    under ``<output_dir>/<run_id>``.  A row with k = 1 gives one cluster without a
+    silhouette and saves nothing.
 
     The input is cleaned once and the clean rows are persisted for all runs.
     Runs are independent Spark jobs, submitted ``parallel_runs`` at a time so
@@ -523,6 +527,9 @@ def run_grid_over(
     prepared = prepare_products(products, NUTRITION, input_name)
 
     def one(p) -> tuple:
+        if p.k == 1:  # nothing to fit: all training rows are the one cluster
+            rows = sampling.sample_bernoulli(prepared.clean_rows, p.sample_fraction, p.seed).count()
+            return (p.run_id, p.k, p.sample_fraction, p.seed, prepared.rows_after_cleaning, rows, 1 if rows else None, None)
         try:
             run = run_clustering(
                 products,

@@ -29,12 +29,11 @@ def export_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delimited.header_check(_lines(spark, tables_dir), NUTRITION.required_headers)
 
 
-def clean_export_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+def clean_export_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Scan, check and clean raw export lines.
 
-    Returns ``(check, records, clean)``: the per-file header check, every
-    record of every file, and the records of passing files that cleaning
-    keeps (``file_name, line_no``, name, brand, six parsed measures).  With
+    Returns ``(check, clean)``: the per-file header check and the records of
+    passing files that cleaning keeps (``file_name, line_no``, name, brand, six parsed measures).  With
     ``strict`` a file failing the check stops the run with an error naming
     its missing columns; otherwise such files contribute no rows.
     """
@@ -42,18 +41,17 @@ def clean_export_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFram
     check = delimited.header_check(None, NUTRITION.required_headers, headers)
     if strict:
         delimited.require_headers(check)
-    records = delimited.scan_export_lines(lines, headers=headers)
     # Joining the records with only the passing files' headers drops the
     # failing files' records in the one (size-checked broadcast) join.
     passing_headers = headers.join(check.where("ok").select("file_name"), "file_name", "left_semi")
     passing = delimited.scan_export_lines(lines, headers=passing_headers)
     parsed = cleaning.parse_measures(passing, NUTRITION, keep=("file_name", "line_no"))
-    return check, records, parsed.where(cleaning.is_clean(NUTRITION))
+    return check, parsed.where(cleaning.is_clean(NUTRITION))
 
 
 def nutrition_clean_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned records of the files whose header passes the check."""
-    return clean_export_lines(_lines(spark, tables_dir))[2]
+    return clean_export_lines(_lines(spark, tables_dir))[1]
 
 
 def failed_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:

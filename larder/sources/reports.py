@@ -10,6 +10,7 @@ the declared schema on reading, so doubles parse back to the same values.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,3 +58,13 @@ def write_record(df: DataFrame, path: str) -> None:
 def read_record(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a run record written by :func:`write_record`."""
     return spark.read.schema(schema).json(path)
+
+
+def has_record(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a run record."""
+    try:
+        return not spark.read.text(path).isEmpty()
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return False

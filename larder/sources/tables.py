@@ -14,8 +14,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``tables_dir``; filters and column
     selections made later are pushed into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    """Schema of a table, for declaring streaming sources."""
-    return read_table(spark, tables_dir, name).schema

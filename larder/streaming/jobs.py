@@ -11,6 +11,7 @@ Result tables are micro-batch logs (see ``larder.streaming.sinks``); the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,9 +108,8 @@ def earliest_messages(updates: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     """One row per update id: its earliest-arrived message (with ``extra``
     columns carried along).
 
-    On a stream in update mode each batch emits the ids it touched with the
-    earliest message seen so far; the state store keeps one message per id.
-    On a table of such emitted versions it resolves the final message.  The
+    Each batch of a stream writes its own earliest message per id, and readers
+    resolve the earliest of all batches, so the stream keeps no state.  The
     minimum of a struct is aggregated partially before the shuffle.
     """
     first = F.min(F.struct("arrived_at", *EDIT_COLUMNS, *extra)).alias("first")
@@ -164,9 +164,9 @@ def start_clean_updates(updates: DataFrame, output: str, checkpoint: str, availa
     :func:`read_quarantine`, each edit once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_log_batch(classify_updates(batch), f"{output}/edits", batch_id)
+        write_log_batch(classify_updates(earliest_messages(batch)), f"{output}/edits", batch_id)
 
-    return _start(earliest_messages(updates), write, checkpoint, "update", available_now)
+    return _start(updates, write, checkpoint, "append", available_now)
 
 
 def _first_edits(rows: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def start_score_updates(
     clean = F.size("bad_features") == 0
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_updates(batch)
+        classified = classify_updates(earliest_messages(batch))
         # The model reads the parsed measures under their own names; failing
         # messages get zeros there (the assembler rejects NULL and NaN) and
         # their cluster id is dropped afterwards.
@@ -246,7 +246,7 @@ def start_score_updates(
         )
         write_log_batch(scored, output, batch_id)
 
-    return _start(earliest_messages(updates), write, checkpoint, "update", available_now)
+    return _start(updates, write, checkpoint, "append", available_now)
 
 
 def _first_scores(rows: DataFrame) -> DataFrame:
@@ -358,9 +358,13 @@ def start_clean_files(lines: DataFrame, output: str, checkpoint: str, available_
     check to ``<output>/failed_files``."""
 
     def clean_batch(batch: DataFrame, batch_id: int) -> None:
-        check, _, clean = clean_export_lines(batch)
-        write_log_batch(clean, f"{output}/records", batch_id)
-        write_log_batch(check.where(~F.col("ok")).select("file_name", "missing"), f"{output}/failed_files", batch_id)
+        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            check, clean = clean_export_lines(cached)
+            write_log_batch(clean, f"{output}/records", batch_id)
+            write_log_batch(check.where(~F.col("ok")).select("file_name", "missing"), f"{output}/failed_files", batch_id)
+        finally:
+            cached.unpersist()
 
     return _start(lines, clean_batch, checkpoint, "append", available_now)
 

@@ -205,3 +205,48 @@ def test_standardize_returns_one_row_per_input_row(spark):
     for n in (1, 3):
         rows = spark.createDataFrame([(float(i), float(i * i)) for i in range(n)], "a double, b double")
         assert standardize(rows, ["a", "b"]).count() == n
+
+
+def test_saved_model_assigns_and_centres_alike(spark, sf001):
+    from larder.plans.clustering import model_round_trip
+    from larder.plans.products import nutrition_clean
+
+    found = model_round_trip(spark, sf001).first()
+    assert (found.rows, found.mismatches, found.same_centres) == (nutrition_clean(spark, sf001).count(), 0, True)
+
+
+def test_run_record_states_the_funnel(spark, sf001):
+    from larder.plans.clustering import run_metrics
+    from larder.plans.products import row_funnel
+
+    record, funnel = run_metrics(spark, sf001).first(), row_funnel(spark, sf001).first()
+    for name in ("rows_before_cleaning", "rows_after_cleaning", "rows_for_training"):
+        assert record[name] == funnel[name]
+    assert (record.k, record.seed, record.sample_fraction, record.features) == (5, 42, 1.0, list(NUTRITION.features))
+    assert -1 <= record.silhouette <= 1
+
+
+def test_complete_run_is_not_overwritten(spark, products, scratch_dir):
+    out = f"{scratch_dir}/run"
+    run_clustering(products, out, k=3, run_id="first")
+    with pytest.raises(FileExistsError, match="complete run"):
+        run_clustering(products, out, k=2, run_id="second")
+    assert read_run_record(spark, out).first().run_id == "first"
+
+
+def test_grid_row_with_one_cluster(spark, products, scratch_dir):
+    from larder.plans.clustering import run_grid_over
+
+    params = spark.createDataFrame([("one", 1, 1.0, 7), ("two", 2, 1.0, 7)], "run_id string, k int, sample_fraction double, seed long")
+    one, two = run_grid_over(products, params, f"{scratch_dir}/grid")
+    assert one == ("one", 1, 1.0, 7, 300, 300, 1, None)
+    assert two[6] == 2 and two[7] is not None
+
+
+def test_cleaning_outputs_split_the_rows(spark, products, scratch_dir):
+    from larder.plans.products import write_cleaning_outputs
+
+    write_cleaning_outputs(products, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
+    assert spark.read.parquet(f"{scratch_dir}/clean").where("NOT code LIKE 'bad%'").count() == 300
+    rejected = spark.read.parquet(f"{scratch_dir}/quarantine")
+    assert sorted(r.energy_kcal_100g for r in rejected.collect()) == ["1000.1", "n/a"]

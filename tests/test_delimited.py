@@ -73,7 +73,7 @@ def test_read_delimited_file(spark, scratch_dir):
 def test_strict_file_cleaning_names_missing_columns(lines):
     from larder.plans.exports import clean_export_lines
 
-    _, _, clean = clean_export_lines(lines)
+    _, clean = clean_export_lines(lines)
     assert {r.file_name for r in clean.collect()} <= {"a.tsv", "b.tsv"}
     with pytest.raises(ValueError, match="brands, salt_100g"):
         clean_export_lines(lines, strict=True)

@@ -92,7 +92,7 @@ def test_clean_files_stream_equals_batch(spark, scratch_dir):
     run_to_end(jobs.start_clean_files(folder_stream(spark, landing, schema, max_files=1), out, ckpt))
     got = sorted(tuple(r) for r in jobs.read_clean_files(spark, out).collect())
     all_lines = spark.createDataFrame([r for f in files for r in f], EXPORT_SCHEMA)
-    expected = sorted(tuple(r) for r in clean_export_lines(all_lines)[2].collect())
+    expected = sorted(tuple(r) for r in clean_export_lines(all_lines)[1].collect())
     assert got == expected
     assert [(r.file_name, list(r.missing)) for r in jobs.read_failed_files(spark, out).collect()] == [
         ("b.tsv", ["brands", "carbohydrates_100g", "energy-kcal_100g", "proteins_100g", "salt_100g", "sugars_100g"])

@@ -133,3 +133,11 @@ def test_frequent_words_bounds(spark):
             assert w not in got
     for w, est in got.items():
         assert abs(est - exact[w]) <= 0.0005 * n
+
+
+def test_frequent_words_of_a_flat_text(spark):
+    rows = [(" ".join(f"w{(i + j) % 20_000}" for j in range(50)),) for i in range(0, 100_000, 50)]
+    df = spark.createDataFrame(rows, "value string")
+    assert words.frequent_words(df, support=0.001).count() == 0
+    plan = words.frequent_words(df)._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan
