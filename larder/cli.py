@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 
 from larder.operators.words import word_count
 from larder.plans.clustering import run_clustering
-from larder.presets import DEFAULT_K, DEFAULT_SEED
+from larder.presets import DEFAULT_K, DEFAULT_SEED, NUTRITION
 from larder.sources.delimited import normalize_export_columns, read_delimited
 from larder.sources.text import read_text
 
@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     words = jobs.add_parser("wordcount", help="count words in text files")
     words.add_argument("--input", required=True)
     words.add_argument("--top", type=int, default=20, help="rows to print")
-    words.add_argument("--output", default=None, help="write the whole count here as one CSV file")
+    words.add_argument("--output", default=None, help="write the whole count into this folder as CSV files")
     return parser
 
 
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
             if args.format == "parquet":
                 products = spark.read.parquet(args.input)
             else:
-                products = normalize_export_columns(read_delimited(spark, args.input, sep=args.sep))
+                products = normalize_export_columns(read_delimited(spark, args.input, args.sep, NUTRITION.columns))
             run = run_clustering(
                 products,
                 args.output_dir,

@@ -25,6 +25,8 @@ that holds most of the records).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +41,32 @@ from larder.presets import EXPORT_COLUMNS, HEADER_ALIASES
 _FIELD = '\t("[^"]*"[^\t]*|"[^"]*\\z|[^\t]*)'
 
 
-def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t", **options) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str | list[str], sep: str = "\t", required: Sequence[str] = (), **options
+) -> DataFrame:
     """Delimited files with a header row, every column a string.  Empty
-    fields are NULL; short rows are padded with NULL.  A file whose header
-    differs from the first one's fails the read, since its values would end up
-    in the wrong columns."""
-    reader = spark.read.option("header", True).option("enforceSchema", False).option("sep", sep)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    fields are NULL; short rows are padded with NULL.
+
+    Each file is read by its own header, and a column that only some files have
+    is NULL for the others.  A file that lacks a ``required`` column, under its
+    table name or its raw spelling, stops the read with an error naming the file
+    and its missing columns.  Finding the headers takes one pass over the text."""
+    reader = spark.read.options(header=True, sep=sep, **options)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path).where("trim(value) <> ''").select("_metadata.file_path", "value", place)
+    headers = lines.groupBy("file_path").agg(strip_carriage_return(F.min_by("value", "place")).alias("header"))
+    alike = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect()
+    if not alike:
+        return reader.csv(path)
+    parts, failing = [], []
+    for files in ([unquote(f) for f in row.files] for row in alike):
+        parts.append(reader.csv(files))
+        names = {*parts[-1].columns, *normalize_export_columns(parts[-1]).columns}
+        if missing := sorted(set(required) - names):
+            failing += [f"'{f}' is missing columns: {', '.join(missing)}" for f in files]
+    if failing:
+        raise ValueError("Input files: " + "; ".join(sorted(failing)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def normalize_export_columns(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from larder.presets import NUTRITION
@@ -79,15 +81,16 @@ def test_strict_file_cleaning_names_missing_columns(lines):
         clean_export_lines(lines, strict=True)
 
 
-def test_files_with_other_column_orders_are_refused(spark, scratch_dir):
-    from pathlib import Path
-
-    import pytest
+def test_each_file_is_read_by_its_own_header(spark, scratch_dir):
+    files = {"a.tsv": "fat\tsalt\n1\t2\n", "b c.tsv": "salt\tfat\tnote\r\n4\t3\tx\r\n", "d.tsv": "fat\tsalt\n5\t6\n"}
+    for name, text in files.items():
+        Path(scratch_dir, name).write_bytes(text.encode())
+    rows = delimited.read_delimited(spark, f"{scratch_dir}/*.tsv", required=["fat", "salt"]).select("fat", "salt", "note").collect()
+    assert sorted(map(tuple, rows)) == [("1", "2", None), ("3", "4", "x"), ("5", "6", None)]
 
-    from larder.sources.delimited import read_delimited
 
-    for name, text in (("a.tsv", "fat\tsalt\n1\t2\n"), ("b.tsv", "salt\tfat\n2\t1\n")):
-        Path(scratch_dir, name).write_text(text)
-    assert read_delimited(spark, f"{scratch_dir}/a.tsv").first()["salt"] == "2"
-    with pytest.raises(Exception, match="(?i)header"):
-        read_delimited(spark, [f"{scratch_dir}/a.tsv", f"{scratch_dir}/b.tsv"]).collect()
+def test_file_without_a_required_column_is_named(spark, scratch_dir):
+    Path(scratch_dir, "whole.tsv").write_text("energy-kcal_100g\tsalt\n1\t2\n")
+    Path(scratch_dir, "short.tsv").write_text("energy-kcal_100g\n1\n")
+    with pytest.raises(ValueError, match="short.tsv' is missing columns: salt$"):
+        delimited.read_delimited(spark, scratch_dir, required=["energy_kcal_100g", "salt"])
