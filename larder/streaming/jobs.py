@@ -80,9 +80,9 @@ def read_word_count(spark: SparkSession, output: str) -> DataFrame:
     return read_log(spark, output, WORD_COUNT_SCHEMA, _latest_counts)
 
 
-def compact_word_count(spark: SparkSession, output: str) -> int | None:
+def compact_word_count(spark: SparkSession, output: str, checkpoint: str) -> int | None:
     """Snapshot the current counts so reads start from them."""
-    return compact(spark, output, WORD_COUNT_SCHEMA, _latest_counts)
+    return compact(spark, output, WORD_COUNT_SCHEMA, _latest_counts, checkpoint)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,9 +178,9 @@ def read_edits(spark: SparkSession, output: str) -> DataFrame:
     return read_log(spark, f"{output}/edits", EDIT_VERSION_SCHEMA, _first_edits)
 
 
-def compact_edits(spark: SparkSession, output: str) -> int | None:
+def compact_edits(spark: SparkSession, output: str, checkpoint: str) -> int | None:
     """Snapshot the resolved edits so reads start from them."""
-    return compact(spark, f"{output}/edits", EDIT_VERSION_SCHEMA, _first_edits)
+    return compact(spark, f"{output}/edits", EDIT_VERSION_SCHEMA, _first_edits, checkpoint)
 
 
 def read_clean_updates(spark: SparkSession, output: str) -> DataFrame:
@@ -321,9 +321,9 @@ def read_product_table(spark: SparkSession, table: str) -> DataFrame:
     return current.select("code", *NUTRITION.meta, *NUTRITION.features, "modified_at", "source")
 
 
-def compact_product_table(spark: SparkSession, table: str) -> int | None:
+def compact_product_table(spark: SparkSession, table: str, checkpoint: str) -> int | None:
     """Snapshot the current product versions so reads start from them."""
-    return compact(spark, table, VERSION_SCHEMA, _newest)
+    return compact(spark, table, VERSION_SCHEMA, _newest, checkpoint)
 
 
 def product_updates_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,23 +101,28 @@ def read_log(spark: SparkSession, table: str, schema: StructType, resolve: Calla
     return resolve(log_rows(spark, table, schema))
 
 
+def last_committed(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last batch that the stream with this checkpoint has committed."""
+    try:
+        commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return None
+    return commits.agg(F.max(F.regexp_extract("path", r"(\d+)$", 1).try_cast("long"))).first()[0]
+
+
 def compact(
-    spark: SparkSession,
-    table: str,
-    schema: StructType,
-    resolve: Callable[[DataFrame], DataFrame],
-    through: int | None = None,
+    spark: SparkSession, table: str, schema: StructType, resolve: Callable[[DataFrame], DataFrame], checkpoint: str
 ) -> int | None:
-    """Write the resolved rows covering batches up to ``through`` (default:
-    every batch written) as a new snapshot and return its coverage.
+    """Write the resolved rows of all batches that the stream has committed as a
+    new snapshot and return the last batch it covers.
 
-    Run it between runs of the stream (for example after an available-now
-    run), or pass the last batch id the running query has committed.  Old
-    snapshots and batches are left in place; later reads skip them.
+    A batch that a stopped stream left half written isn't covered, since the
+    stream writes it again when it restarts.  Old snapshots and batches are left
+    in place; later reads skip them.
     """
-    current = snapshot_through(spark, table)
-    if through is None:
-        through = read_batches(spark, f"{table}/batches", schema).agg(F.max("batch_id")).first()[0]
+    current, through = snapshot_through(spark, table), last_committed(spark, checkpoint)
     if through is None or (current is not None and through <= current):
         return current
     write_snapshot(resolve(log_rows(spark, table, schema, upto=through)), table, through)

@@ -221,13 +221,13 @@ def test_compaction_keeps_results(spark, scratch_dir):
     schema = spark.createDataFrame([], LINE_SCHEMA).schema
     _land(spark, first, LINE_SCHEMA, landing)
     run_to_end(jobs.start_word_count(folder_stream(spark, landing, schema), out, ckpt))
-    assert jobs.compact_word_count(spark, out) == 0
-    assert jobs.compact_word_count(spark, out) == 0  # nothing new: no second snapshot
+    assert jobs.compact_word_count(spark, out, ckpt) == 0
+    assert jobs.compact_word_count(spark, out, ckpt) == 0  # nothing new: no second snapshot
     _land(spark, second, LINE_SCHEMA, landing)
     run_to_end(jobs.start_word_count(folder_stream(spark, landing, schema), out, ckpt))
     expected = {r.word: r["count"] for r in words.word_counts(spark.createDataFrame(first + second, LINE_SCHEMA)).collect()}
     assert {r.word: r["count"] for r in jobs.read_word_count(spark, out).collect()} == expected
-    assert jobs.compact_word_count(spark, out) == 1
+    assert jobs.compact_word_count(spark, out, ckpt) == 1
     assert {r.word: r["count"] for r in jobs.read_word_count(spark, out).collect()} == expected
     assert spark.read.parquet(f"{out}/snapshot_index").count() == 2
 
@@ -243,7 +243,20 @@ def test_product_table_compaction(spark, sf001, scratch_dir):
         half.coalesce(1).write.mode("append").parquet(landing)
         run_to_end(jobs.start_product_upserts(folder_stream(spark, landing, updates.schema, max_files=1), table, ckpt))
         if i == 0:
-            jobs.compact_product_table(spark, table)
+            jobs.compact_product_table(spark, table, ckpt)
     got = sorted(map(tuple, jobs.read_product_table(spark, table).collect()), key=repr)
     expected = sorted(map(tuple, jobs.product_updates_upsert(spark, sf001).collect()), key=repr)
     assert got == expected
+
+
+def test_compaction_leaves_out_a_half_written_batch(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    schema = spark.createDataFrame([], LINE_SCHEMA).schema
+    _land(spark, [(1, "d", 1, "cat dog")], LINE_SCHEMA, landing)
+    run_to_end(jobs.start_word_count(folder_stream(spark, landing, schema), out, ckpt))
+    # What a stream leaves that stopped while it wrote its second batch.
+    spark.createDataFrame([("cat", 2)], jobs.WORD_COUNT_SCHEMA).write.parquet(f"{out}/batches/batch_id=1")
+    assert jobs.compact_word_count(spark, out, ckpt) == 0
+    _land(spark, [(2, "d", 2, "cat dog")], LINE_SCHEMA, landing)
+    run_to_end(jobs.start_word_count(folder_stream(spark, landing, schema), out, ckpt))
+    assert {r.word: r["count"] for r in jobs.read_word_count(spark, out).collect()} == {"cat": 2, "dog": 2}
