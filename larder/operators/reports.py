@@ -73,3 +73,22 @@ def as_table(report: DataFrame) -> DataFrame:
     """A report of a few rows as a table of its own, which outlives the cached
     rows that it was computed from."""
     return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
+def cluster_categories(assigned: DataFrame, categories: str, cluster_col: str = "cluster_id") -> DataFrame:
+    """What each cluster holds, by the comma-separated ``categories`` of its
+    rows: ``cluster_id, category, products, share`` of the cluster's rows, and
+    ``lift``, that share divided by the category's share of all rows.  A category
+    counts once per row; rows without any count in the shares."""
+    named = F.filter(F.array_distinct(F.split(categories, ",")), lambda c: c != "")
+    # A null category stands for the row itself.
+    each = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce(named, F.array().cast("array<string>"))))
+    counts = assigned.select(F.col(cluster_col).alias("cluster_id"), each.alias("category")).groupBy("cluster_id", "category").agg(
+        F.count(F.lit(1)).alias("products")
+    )
+    # One row per cluster.
+    sizes = counts.where("category IS NULL").select("cluster_id", F.col("products").alias("size"), F.sum("products").over(Window.partitionBy()).alias("all"))
+    overall = F.sum("products").over(Window.partitionBy("category")) / F.col("all")
+    share = F.col("products") / F.col("size")
+    found = counts.where("category IS NOT NULL").join(F.broadcast(sizes), "cluster_id")
+    return found.select("cluster_id", "category", "products", share.alias("share"), (share / overall).alias("lift"))

@@ -81,6 +81,18 @@ def top_words_per_group(counts_by: DataFrame, group: str, n: int = 20) -> DataFr
     )
 
 
+def distinctive_words(counts_by: DataFrame, group: str, n: int = 20) -> DataFrame:
+    """The ``n`` words that set each group apart: ``group, rank, word, count,
+    score``.  A word's count is weighted by ``ln((groups + 1) / (groups with the
+    word + 1))``, so a word that every group has scores 0."""
+    groups = counts_by.select(group).distinct().agg(F.count(F.lit(1))).scalar()
+    held = counts_by.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+    scored = counts_by.join(held, "word").withColumn("score", F.col("count") * F.log((groups + 1) / (F.col("held") + 1)))
+    w = Window.partitionBy(group).orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select(group, F.col("rank").cast("int").alias("rank"), "word", "count", "score")
+
+
 def corpus_stats(df: DataFrame, text: str | Column = "value") -> DataFrame:
     """One row: lines, tokens, distinct words, the top word and its count.
 

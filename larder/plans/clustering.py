@@ -305,12 +305,14 @@ def fit_products(
     sample_fraction: float = 1.0,
     cluster_col: str = "cluster_id",
     report: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Sequence[str] = (),
 ) -> FittedProducts:
     """Fit the pipeline on the training rows of ``product_export`` without
     writing anything.  The training rows are persisted only for the fit and for
-    ``report``, a small table computed from their assigned measures."""
+    ``report``, a small table computed from their assigned measures.  ``keep``
+    names more columns of theirs to carry along."""
     products = read_table(spark, tables_dir, PRODUCTS)
-    clean_rows = cleaning.clean(products, NUTRITION, source=PRODUCTS)
+    clean_rows = cleaning.clean(products, NUTRITION, keep=keep, source=PRODUCTS)
     training = for_iterations(sampling.sample_bernoulli(clean_rows, sample_fraction, seed))
     # The fit reads only the measures; the descriptive columns stay lazy.
     cached = training.select(*NUTRITION.features).persist(StorageLevel.MEMORY_AND_DISK)
@@ -363,6 +365,14 @@ def cluster_examples(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
     ).withColumn("cluster", F.col("cluster").cast("int"))
 
 
+def cluster_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product categories each cluster holds, and which are more common
+    there than among all products."""
+    fitted = fit_products(spark, tables_dir, keep=["categories_tags"])
+    found = reports.cluster_categories(fitted.predictions, "categories_tags")
+    return found.withColumn("cluster_id", F.col("cluster_id").cast("int"))
+
+
 def silhouette_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's silhouette over standardised training rows, one row."""
     score = lambda rows: spark.createDataFrame([(clustering.silhouette(rows, "cluster_id"),)], "silhouette double")

@@ -48,6 +48,11 @@ def top_words_per_doc(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     return words.top_words_per_group(counts, "doc", n)
 
 
+def distinctive_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` words that set each source file apart from the others."""
+    return words.distinctive_words(word_count_by_doc(spark, tables_dir), "doc", n)
+
+
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word count over ``documents.text``."""
     return words.word_count(read_table(spark, tables_dir, "documents").select("text"), "text")
@@ -102,6 +107,18 @@ SELECT doc, rank, word, count FROM (
 ) WHERE rank <= 20
 """
 
+DISTINCTIVE_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_DOC_SQL}),
+held AS (SELECT word, count(*) AS held FROM c GROUP BY word),
+scored AS (
+  SELECT doc, word, count, count * ln(((SELECT count(*) FROM (SELECT DISTINCT doc FROM c)) + 1) / (held + 1)) AS score
+  FROM c JOIN held USING (word)
+)
+SELECT doc, (row_number() OVER (PARTITION BY doc ORDER BY score DESC, word))::INTEGER AS rank, word, count, score
+FROM scored
+QUALIFY rank <= 20
+"""
+
 TOKENIZE_LINES_SQL = f"""
 SELECT line_id, (row_number() OVER (PARTITION BY line_id ORDER BY i))::INTEGER AS pos, word FROM (
   SELECT line_id, unnest(toks) AS word, unnest(range(len(toks))) AS i

@@ -250,3 +250,52 @@ def test_cleaning_outputs_split_the_rows(spark, products, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/clean").where("NOT code LIKE 'bad%'").count() == 300
     rejected = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert sorted(r.energy_kcal_100g for r in rejected.collect()) == ["1000.1", "n/a"]
+
+
+def test_categories_of_clusters(spark):
+    from larder.operators.reports import cluster_categories
+
+    rows = [(0, "en:a,en:b"), (0, "en:a,,en:a"), (0, None), (1, "en:b"), (1, "")]
+    found = cluster_categories(spark.createDataFrame(rows, "cluster_id int, tags string"), "tags").collect()
+    assert {(r.cluster_id, r.category): (r.products, round(r.share, 9), round(r.lift, 9)) for r in found} == {
+        (0, "en:a"): (2, round(2 / 3, 9), round(5 / 3, 9)),
+        (0, "en:b"): (1, round(1 / 3, 9), round(5 / 6, 9)),
+        (1, "en:b"): (1, 0.5, 1.25),
+    }
+
+
+def test_categories_add_up_to_the_training_rows(spark, sf001):
+    from larder.plans.clustering import cluster_categories
+    from larder.plans.products import clean_products
+
+    found = cluster_categories(spark, sf001).collect()
+    tags = "explode(array_distinct(split(categories_tags, ','))) AS category"
+    total = clean_products(spark, sf001, ["categories_tags"]).selectExpr(tags).where("category <> ''").count()
+    assert sum(r.products for r in found) == total > 0
+    assert all(0 < r.share <= 1 for r in found)
+
+
+def test_report_reads_back_as_the_examples(spark, sf001):
+    from larder.plans.clustering import cluster_examples, report_csv_round_trip
+
+    found = report_csv_round_trip(spark, sf001).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, map(tuple, cluster_examples(spark, sf001).collect())))
+
+
+def test_saved_model_scores_rows_as_assigned_in_training(spark, sf001):
+    from larder.plans.clustering import cluster_assignments, score_with_saved_model
+
+    rows = lambda df: sorted(map(repr, map(tuple, df.collect())))
+    assert rows(score_with_saved_model(spark, sf001)) == rows(cluster_assignments(spark, sf001))
+
+
+def test_legacy_record_states_the_run(spark, sf001):
+    from larder.plans.clustering import legacy_cluster_reports, run_metrics
+
+    old, new = legacy_cluster_reports(spark, sf001).first().asDict(), run_metrics(spark, sf001).first().asDict()
+    shared = set(old) & set(new)
+    assert len(shared) > 5 and "run_id" not in old
+    # Each run has a folder of its own.
+    same = shared - {"silhouette", "model_path"}
+    assert {k: old[k] for k in same} == {k: new[k] for k in same}
+    assert old["silhouette"] == pytest.approx(new["silhouette"])
