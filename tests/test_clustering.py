@@ -290,7 +290,10 @@ def test_saved_model_scores_rows_as_assigned_in_training(spark, sf001):
 
 
 def test_legacy_record_states_the_run(spark, sf001):
-    from larder.plans.clustering import legacy_cluster_reports, run_metrics
+    from larder.operators.clustering import silhouette
+    from larder.plans.clustering import legacy_cluster_reports, run_metrics, score_products
+    from larder.plans.products import clean_products
+    from larder.sources.models import load_model
 
     old, new = legacy_cluster_reports(spark, sf001).first().asDict(), run_metrics(spark, sf001).first().asDict()
     shared = set(old) & set(new)
@@ -298,4 +301,6 @@ def test_legacy_record_states_the_run(spark, sf001):
     # Each run has a folder of its own.
     same = shared - {"silhouette", "model_path"}
     assert {k: old[k] for k in same} == {k: new[k] for k in same}
-    assert old["silhouette"] == pytest.approx(new["silhouette"])
+    # The fit may end in another optimum, so its own saved model is the measure.
+    scored = score_products(load_model(old["model_path"]), clean_products(spark, sf001))
+    assert old["silhouette"] == pytest.approx(silhouette(scored, "cluster"))
