@@ -2,9 +2,12 @@
 
 Texts become templates: numbers, the units behind them and names are replaced
 by typed placeholders.  Windows of template tokens are hashed and joined with
-those of the benchmark.  Where windows meet, the slots are compared: within one
-occurrence a value of the question must always stand for the same value in the
-document, or the match is a coincidence of form.
+those of the benchmark.  Where windows meet, the slots are compared.  Windows
+with unchanged slots always count.  Of the changed ones, those count that keep to
+one reading of the question: within one occurrence each value stands for the
+value that most of its slots have in the document.  A number can mean two things
+and change into two numbers; a name for which no name is found in most of its
+slots shows a coincidence of form, and no changed window of it counts.
 """
 
 from __future__ import annotations
@@ -56,7 +59,10 @@ def _slotted(texts: DataFrame, keep: list[str], window: int) -> DataFrame:
     tokens = texts.select(*keep, template_tokens("text", values=True).alias("valued")).withColumn(
         "tokens", F.transform("valued", lambda t: F.regexp_replace(t, r"\x01.*\x02", "\x01\x02"))
     )
-    slots = F.filter(F.slice("valued", F.col("position") + 1, window), lambda t: F.contains(t, F.lit("\x01")))
+    placed = F.transform(
+        F.slice("valued", F.col("position") + 1, window), lambda t, i: F.struct((F.col("position") + i).alias("place"), t.alias("value"))
+    )
+    slots = F.filter(placed, lambda t: F.contains(t["value"], F.lit("\x01")))
     return (
         tokens.select(*keep, "valued", F.posexplode(_windows(F.col("tokens"), "tokens", window)).alias("position", "hash"))
         .select(*keep, "position", "hash", slots.alias("slots"))
@@ -64,6 +70,29 @@ def _slotted(texts: DataFrame, keep: list[str], window: int) -> DataFrame:
     )
 
 
+def _readings(pairs: Column) -> Column:
+    """For each value ``a`` of the item the value ``b`` that most of its
+    ``slots`` have in the document, itself if as many do, and their ``votes``."""
+
+    def reading(a: Column) -> Column:
+        own = F.transform(F.filter(pairs, lambda p: p["a"] == a), lambda p: p["b"])
+        votes = F.transform(
+            F.array_distinct(own), lambda b: F.struct(F.size(F.filter(own, lambda x: x == b)).alias("votes"), (a == b).alias("same"), b.alias("b"))
+        )
+        best = F.array_max(votes)
+        return F.struct(a.alias("a"), best["b"].alias("b"), best["votes"].alias("votes"), F.size(own).alias("slots"))
+
+    return F.transform(F.array_distinct(F.transform(pairs, lambda p: p["a"])), reading)
+
+
+def _counts(window: Column) -> Column:
+    """Whether a window's slots are unchanged, or changed as the occurrence's
+    ``readings`` say."""
+    unchanged = F.forall(window["pairs"], lambda p: p["a"] == p["b"])
+    kept = F.forall(window["pairs"], lambda p: F.exists("readings", lambda r: (r["a"] == p["a"]) & (r["b"] == p["b"])))
+    return unchanged | (F.col("sound") & kept)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -93,21 +122,27 @@ def find_leaks(
     hits = stored(join_small(hashes, known.select("hash").distinct(), "hash").select("id_key").distinct(), "leak-hits")
     suspects = join_small(texts, hits, "id_key").withColumn("text_hash", F.xxhash64("text"))
     suspects = _slotted(suspects, ["doc_id", "text_hash"], window).withColumnsRenamed({"position": "at", "slots": "own"})
-    pairs = F.transform(F.arrays_zip("slots", "own"), lambda p: F.struct(p["slots"].alias("a"), p["own"].alias("b")))
+    # Slots are told apart by their place in the item, since windows overlap.
+    pairs = F.transform(
+        F.arrays_zip("slots", "own"),
+        lambda p: F.struct(p["slots"]["place"].alias("place"), p["slots"]["value"].alias("a"), p["own"]["value"].alias("b")),
+    )
     occurrence = (
         join_small(suspects, known, "hash")
         .groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("position")).alias("offset"))
-        .agg(
-            F.collect_set("position").alias("positions"),
-            F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs"),
-        )
-        # Each value of the item stands for one value of the document.
-        .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))))
+        .agg(F.collect_set(F.struct("position", pairs.alias("pairs"))).alias("windows"))
+        .withColumn("pairs", F.array_distinct(F.flatten(F.transform("windows", lambda w: w["pairs"]))))
+        .withColumn("readings", _readings(F.col("pairs")))
+        .withColumn("sound", ~F.exists("readings", lambda r: F.startswith(r["a"], F.lit("2")) & (r["votes"] * 2 <= r["slots"])))
+        .withColumn("positions", F.transform(F.filter("windows", _counts), lambda w: w["position"]))
+        .where(F.size("positions") > 0)
     )
     total = known.groupBy("item_id").agg(F.count_distinct("position").alias("total"))
+    occurrence = occurrence.withColumn("differences", F.size(F.filter("pairs", lambda p: p["a"] != p["b"])))
     found = occurrence.groupBy("doc_id", "text_hash", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).cast("long").alias("n_windows"),
-        F.min(F.size(F.filter("pairs", lambda p: p["a"] != p["b"]))).alias("differences"),
+        # Of the most complete occurrence.
+        F.min_by("differences", F.struct(-F.size("positions"), "differences")).alias("differences"),
     )
     return (
         join_small(found, total, "item_id")
