@@ -34,7 +34,10 @@ UNIT = r"(?i)(?<=\x02)\s?(" + "|".join(sorted(UNITS.split(), key=len, reverse=Tr
 NAME = r"(?<=[\p{Ll},;] )(\p{Lu}[\p{L}\p{M}]+)"
 # A placeholder is its type's digit and, between two control characters, its
 # value; every digit of the text is part of a placeholder by then.
-TOKEN = r"[012]\x01[^\x02]*\x02|[\p{L}\p{M}]+"
+# Thai to Tibetan, Burmese, Khmer, kana and Chinese characters stand without
+# spaces between words: each is a token.
+UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+TOKEN = rf"[012]\x01[^\x02]*\x02|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+"
 
 
 def template_tokens(text: str, values: bool = False) -> Column:
@@ -47,26 +50,32 @@ def template_tokens(text: str, values: bool = False) -> Column:
     return F.regexp_extract_all(F.lower(marked), F.lit(TOKEN), F.lit(0))
 
 
-def _windows(tokens: Column, of: str, window: int) -> Column:
-    starts = F.when(F.size(of) >= window, F.sequence(F.lit(1), F.size(of) - window + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, window)))
+def _hashes(tokens: Column, size: int) -> Column:
+    starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(1), F.size(tokens) - size + 1))
+    return F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, size))), F.array().cast("array<bigint>"))
 
 
-def _slotted(texts: DataFrame, keep: list[str], window: int) -> DataFrame:
-    """One row per window: ``keep``, ``position``, ``hash`` and its ``slots``.
-    Windows in which half of the tokens or more are placeholders say too little
-    and are left out."""
+def _slotted(texts: DataFrame, keep: list[str], sizes: list[int], window: int) -> DataFrame:
+    """One row per window of each of the ``sizes``: ``keep``, ``position``,
+    ``template`` (hash of its template), ``hash``, ``slots`` and ``plain``.
+
+    ``plain`` windows have more than ``window / 2`` words besides their
+    placeholders.  Others say too little without their values, so their ``hash``
+    covers those too."""
     tokens = texts.select(*keep, template_tokens("text", values=True).alias("valued")).withColumn(
         "tokens", F.transform("valued", lambda t: F.regexp_replace(t, r"\x01.*\x02", "\x01\x02"))
     )
-    placed = F.transform(
-        F.slice("valued", F.col("position") + 1, window), lambda t, i: F.struct((F.col("position") + i).alias("place"), t.alias("value"))
+    windows = lambda n: F.transform(
+        _hashes(F.col("tokens"), n), lambda h, i: F.struct(i.alias("position"), F.lit(n).alias("length"), h.alias("template"))
     )
-    slots = F.filter(placed, lambda t: F.contains(t["value"], F.lit("\x01")))
+    own = F.slice("valued", F.col("position") + 1, F.col("length"))
+    placed = F.transform(own, lambda t, i: F.struct((F.col("position") + i).alias("place"), t.alias("value")))
     return (
-        tokens.select(*keep, "valued", F.posexplode(_windows(F.col("tokens"), "tokens", window)).alias("position", "hash"))
-        .select(*keep, "position", "hash", slots.alias("slots"))
-        .where(F.size("slots") * 2 < window)
+        tokens.select(*keep, "valued", F.inline(F.concat(*[windows(n) for n in sizes])))
+        .withColumn("slots", F.filter(placed, lambda t: F.contains(t["value"], F.lit("\x01"))))
+        .withColumn("plain", (F.col("length") - F.size("slots")) * 2 > window)
+        .withColumn("hash", F.when(F.col("plain"), F.col("template")).otherwise(F.xxhash64(own)))
+        .select(*keep, "position", "template", "hash", "slots", "plain")
     )
 
 
@@ -107,21 +116,32 @@ def find_leaks(
     ``least_share`` of the windows: ``doc_id, text_hash, item_id, n_windows,
     share, changed`` (whether any number, unit or name differs).
 
-    Null and empty texts match nothing, nor do items under ``window`` tokens.
-    Rows that are equal in id and text give one row; rows that share an id but
-    not the text are told apart by ``text_hash``.  Equal items all match.
+    ``share`` is that of all windows or of those that can be found with other
+    values, whichever is larger.  An item under ``window`` tokens is one window:
+    an item of a single word is found wherever the word stands.  Null and empty
+    texts match nothing.  Rows that are equal in id and text give one row; rows
+    that share an id but not the text are told apart by ``text_hash``.  Equal
+    items all match.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
-    known = stored(_slotted(items, ["item_id"], window), "item-windows")
+    length = F.least(F.size(template_tokens("text")), F.lit(window))
+    lengths = items.select("*", length.alias("tokens")).where("tokens > 0")
+    sizes = sorted(r[0] for r in lengths.select("tokens").distinct().collect()) or [window]
+    known = None
+    for size in sizes:
+        part = _slotted(lengths.where(F.col("tokens") == size), ["item_id"], [size], window)
+        known = part if known is None else known.unionByName(part)
+    known = stored(known, "item-windows")
     texts = docs.select(F.col(doc_id).alias("doc_id"), key_of(doc_id).alias("id_key"), F.col(text).alias("text"))
-    # All windows of all documents meet the benchmark's hashes; whatever else is
-    # needed is worked out only for documents with a hit.
-    hashes = texts.select("id_key", template_tokens("text").alias("tokens")).select(
-        "id_key", F.explode(_windows(F.col("tokens"), "tokens", window)).alias("hash")
+    # All windows of all documents meet the benchmark's templates; whatever else
+    # is needed is worked out only for documents with a hit.
+    tokens = texts.select("id_key", template_tokens("text").alias("tokens"))
+    hashes = tokens.select("id_key", F.explode(F.concat(*[_hashes(F.col("tokens"), n) for n in sizes])).alias("template"))
+    hits = join_small(hashes, known.select("template").distinct(), "template").select("id_key").distinct()
+    suspects = join_small(texts, stored(hits, "leak-hits"), "id_key").withColumn("text_hash", F.xxhash64("text"))
+    suspects = _slotted(suspects, ["doc_id", "text_hash"], sizes, window).select(
+        "doc_id", "text_hash", "hash", F.col("position").alias("at"), F.col("slots").alias("own")
     )
-    hits = stored(join_small(hashes, known.select("hash").distinct(), "hash").select("id_key").distinct(), "leak-hits")
-    suspects = join_small(texts, hits, "id_key").withColumn("text_hash", F.xxhash64("text"))
-    suspects = _slotted(suspects, ["doc_id", "text_hash"], window).withColumnsRenamed({"position": "at", "slots": "own"})
     # Slots are told apart by their place in the item, since windows overlap.
     pairs = F.transform(
         F.arrays_zip("slots", "own"),
@@ -130,23 +150,25 @@ def find_leaks(
     occurrence = (
         join_small(suspects, known, "hash")
         .groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("position")).alias("offset"))
-        .agg(F.collect_set(F.struct("position", pairs.alias("pairs"))).alias("windows"))
+        .agg(F.collect_set(F.struct("position", "plain", pairs.alias("pairs"))).alias("windows"))
         .withColumn("pairs", F.array_distinct(F.flatten(F.transform("windows", lambda w: w["pairs"]))))
         .withColumn("readings", _readings(F.col("pairs")))
         .withColumn("sound", ~F.exists("readings", lambda r: F.startswith(r["a"], F.lit("2")) & (r["votes"] * 2 <= r["slots"])))
-        .withColumn("positions", F.transform(F.filter("windows", _counts), lambda w: w["position"]))
+        .withColumn("positions", F.transform(F.filter("windows", _counts), lambda w: F.struct(w["position"], w["plain"])))
         .where(F.size("positions") > 0)
     )
-    total = known.groupBy("item_id").agg(F.count_distinct("position").alias("total"))
+    total = known.groupBy("item_id").agg(F.count_distinct("position").alias("total"), F.count_distinct(F.when(F.col("plain"), F.col("position"))).alias("plain_total"))
     occurrence = occurrence.withColumn("differences", F.size(F.filter("pairs", lambda p: p["a"] != p["b"])))
     found = occurrence.groupBy("doc_id", "text_hash", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).cast("long").alias("n_windows"),
+        F.array_distinct(F.flatten(F.collect_list("positions"))).alias("held"),
         # Of the most complete occurrence.
         F.min_by("differences", F.struct(-F.size("positions"), "differences")).alias("differences"),
     )
     return (
         join_small(found, total, "item_id")
-        .withColumn("share", F.col("n_windows") / F.col("total"))
+        .withColumn("n_windows", F.size("held").cast("long"))
+        .withColumn("plain_share", F.try_divide(F.size(F.filter("held", lambda w: w["plain"])), "plain_total"))
+        .withColumn("share", F.greatest(F.col("n_windows") / F.col("total"), "plain_share"))
         .where(F.col("share") >= least_share)
         .select("doc_id", "text_hash", "item_id", "n_windows", "share", (F.col("differences") > 0).alias("changed"))
     )
