@@ -37,19 +37,36 @@ NAME = r"(?<=[\p{Ll},;] )(\p{Lu}[\p{L}\p{M}]+)"
 # Thai to Tibetan, Burmese, Khmer, kana and Chinese characters stand without
 # spaces between words: each is a token.
 UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
-TOKEN = rf"[012]\x01[^\x02]*\x02|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+"
+# Any other capitalised word, as at the beginning of a sentence: a name or not.
+OPENING = rf"(?<![\p{{L}}\p{{M}}\x01])(\p{{Lu}}[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+)"
+TOKEN = rf"[0123]\x01[^\x02]*\x02|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+"
 
 
 def template_tokens(text: str, values: bool = False) -> Column:
     """Lower-case template tokens of a text; placeholders hold their values
-    only on request."""
+    only on request, those of opening words always."""
     marked = F.regexp_replace(text, r"[\x01\x02]", " ")
     for digit, pattern in enumerate((NUMBER, UNIT, NAME)):
         value = "$0" if digit == 0 else "$1"
         marked = F.regexp_replace(marked, pattern, f"{digit}\x01{value if values else ''}\x02")
+    marked = F.regexp_replace(marked, OPENING, "3\x01$1\x02")
     return F.regexp_extract_all(F.lower(marked), F.lit(TOKEN), F.lit(0))
 
 
+def _opening(token: Column) -> Column:
+    return F.startswith(token, F.lit("3"))
+
+
+def _as_words(tokens: Column) -> Column:
+    """The tokens with opening words as they are written."""
+    return F.transform(tokens, lambda t: F.when(_opening(t), F.substring(t, F.lit(3), F.length(t) - 3)).otherwise(t))
+
+
+def _as_names(tokens: Column) -> Column:
+    """The tokens with opening words as placeholders of names."""
+    return F.transform(tokens, lambda t: F.when(_opening(t), F.lit("2\x01\x02")).otherwise(t))
+
+
 def _hashes(tokens: Column, size: int) -> Column:
     starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(1), F.size(tokens) - size + 1))
     return F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, size))), F.array().cast("array<bigint>"))
@@ -61,20 +78,30 @@ def _slotted(texts: DataFrame, keep: list[str], sizes: list[int], window: int) -
 
     ``plain`` windows have more than ``window / 2`` words besides their
     placeholders.  Others say too little without their values, so their ``hash``
-    covers those too."""
-    tokens = texts.select(*keep, template_tokens("text", values=True).alias("valued")).withColumn(
-        "tokens", F.transform("valued", lambda t: F.regexp_replace(t, r"\x01.*\x02", "\x01\x02"))
+    covers those too.
+
+    Windows with opening words come a second time with these as names, if a third
+    of ``window`` is words even then."""
+    marked = texts.select(*keep, template_tokens("text", values=True).alias("marked"))
+    readings = marked.select(*keep, F.posexplode(F.array(_as_words(F.col("marked")), F.col("marked"))).alias("named", "valued"))
+    tokens = readings.withColumn(
+        "tokens", _as_names(F.transform("valued", lambda t: F.when(_opening(t), t).otherwise(F.regexp_replace(t, r"\x01.*\x02", "\x01\x02"))))
     )
     windows = lambda n: F.transform(
         _hashes(F.col("tokens"), n), lambda h, i: F.struct(i.alias("position"), F.lit(n).alias("length"), h.alias("template"))
     )
     own = F.slice("valued", F.col("position") + 1, F.col("length"))
-    placed = F.transform(own, lambda t, i: F.struct((F.col("position") + i).alias("place"), t.alias("value")))
+    value = lambda t: F.when(_opening(t), F.concat(F.lit("2"), F.substring(t, F.lit(2), F.length(t)))).otherwise(t)
+    placed = F.transform(
+        own, lambda t, i: F.struct((F.col("position") + i).alias("place"), value(t).alias("value"), _opening(t).alias("opening"))
+    )
+    words = F.col("length") - F.size("slots")
     return (
-        tokens.select(*keep, "valued", F.inline(F.concat(*[windows(n) for n in sizes])))
+        tokens.select(*keep, "named", "valued", F.inline(F.concat(*[windows(n) for n in sizes])))
         .withColumn("slots", F.filter(placed, lambda t: F.contains(t["value"], F.lit("\x01"))))
-        .withColumn("plain", (F.col("length") - F.size("slots")) * 2 > window)
-        .withColumn("hash", F.when(F.col("plain"), F.col("template")).otherwise(F.xxhash64(own)))
+        .where((F.col("named") == 0) | (F.exists("slots", lambda t: t["opening"]) & (words * 3 >= window)))
+        .withColumn("plain", (F.col("named") == 0) & (words * 2 > window))
+        .withColumn("hash", F.when(F.col("plain") | (F.col("named") == 1), F.col("template")).otherwise(F.xxhash64(own)))
         .select(*keep, "position", "template", "hash", "slots", "plain")
     )
 
@@ -94,12 +121,13 @@ def _readings(pairs: Column) -> Column:
     return F.transform(F.array_distinct(F.transform(pairs, lambda p: p["a"])), reading)
 
 
-def _counts(window: Column) -> Column:
-    """Whether a window's slots are unchanged, or changed as the occurrence's
-    ``readings`` say."""
+def _counts(window: Column, size: int) -> Column:
+    """Whether a window's slots are unchanged, or at most half of a full window
+    is changed and all as the occurrence's ``readings`` say."""
     unchanged = F.forall(window["pairs"], lambda p: p["a"] == p["b"])
     kept = F.forall(window["pairs"], lambda p: F.exists("readings", lambda r: (r["a"] == p["a"]) & (r["b"] == p["b"])))
-    return unchanged | (F.col("sound") & kept)
+    few = F.size(F.filter(window["pairs"], lambda p: p["a"] != p["b"])) * 2 <= size
+    return unchanged | (F.col("sound") & few & kept)
 
 
 def find_leaks(
@@ -136,7 +164,9 @@ def find_leaks(
     # All windows of all documents meet the benchmark's templates; whatever else
     # is needed is worked out only for documents with a hit.
     tokens = texts.select("id_key", template_tokens("text").alias("tokens"))
-    hashes = tokens.select("id_key", F.explode(F.concat(*[_hashes(F.col("tokens"), n) for n in sizes])).alias("template"))
+    tokens = tokens.select("id_key", _as_words(F.col("tokens")).alias("words"), _as_names(F.col("tokens")).alias("names"))
+    both = [F.array_union(_hashes(F.col("words"), n), _hashes(F.col("names"), n)) for n in sizes]
+    hashes = tokens.select("id_key", F.explode(F.concat(*both)).alias("template"))
     hits = join_small(hashes, known.select("template").distinct(), "template").select("id_key").distinct()
     suspects = join_small(texts, stored(hits, "leak-hits"), "id_key").withColumn("text_hash", F.xxhash64("text"))
     suspects = _slotted(suspects, ["doc_id", "text_hash"], sizes, window).select(
@@ -145,19 +175,22 @@ def find_leaks(
     # Slots are told apart by their place in the item, since windows overlap.
     pairs = F.transform(
         F.arrays_zip("slots", "own"),
-        lambda p: F.struct(p["slots"]["place"].alias("place"), p["slots"]["value"].alias("a"), p["own"]["value"].alias("b")),
+        lambda p: F.struct(p["slots"]["place"].alias("place"), p["slots"]["value"].alias("a"), p["own"]["value"].alias("b"), (p["slots"]["opening"] | p["own"]["opening"]).alias("opening")),
     )
     occurrence = (
         join_small(suspects, known, "hash")
         .groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("position")).alias("offset"))
-        .agg(F.collect_set(F.struct("position", "plain", pairs.alias("pairs"))).alias("windows"))
+        .agg(F.collect_set(F.struct("position", pairs.alias("pairs"))).alias("windows"))
         .withColumn("pairs", F.array_distinct(F.flatten(F.transform("windows", lambda w: w["pairs"]))))
         .withColumn("readings", _readings(F.col("pairs")))
-        .withColumn("sound", ~F.exists("readings", lambda r: F.startswith(r["a"], F.lit("2")) & (r["votes"] * 2 <= r["slots"])))
-        .withColumn("positions", F.transform(F.filter("windows", _counts), lambda w: F.struct(w["position"], w["plain"])))
+        .withColumn("inside", _readings(F.filter("pairs", lambda p: ~p["opening"])))
+        .withColumn("sound", ~F.exists("inside", lambda r: F.startswith(r["a"], F.lit("2")) & (r["votes"] * 2 <= r["slots"])))
+        .withColumn("positions", F.transform(F.filter("windows", lambda w: _counts(w, window)), lambda w: w["position"]))
         .where(F.size("positions") > 0)
     )
-    total = known.groupBy("item_id").agg(F.count_distinct("position").alias("total"), F.count_distinct(F.when(F.col("plain"), F.col("position"))).alias("plain_total"))
+    total = known.groupBy("item_id").agg(
+        F.count_distinct("position").alias("total"), F.collect_set(F.when(F.col("plain"), F.col("position"))).alias("plain")
+    )
     occurrence = occurrence.withColumn("differences", F.size(F.filter("pairs", lambda p: p["a"] != p["b"])))
     found = occurrence.groupBy("doc_id", "text_hash", "item_id").agg(
         F.array_distinct(F.flatten(F.collect_list("positions"))).alias("held"),
@@ -167,7 +200,7 @@ def find_leaks(
     return (
         join_small(found, total, "item_id")
         .withColumn("n_windows", F.size("held").cast("long"))
-        .withColumn("plain_share", F.try_divide(F.size(F.filter("held", lambda w: w["plain"])), "plain_total"))
+        .withColumn("plain_share", F.try_divide(F.size(F.array_intersect("held", "plain")), F.size("plain")))
         .withColumn("share", F.greatest(F.col("n_windows") / F.col("total"), "plain_share"))
         .where(F.col("share") >= least_share)
         .select("doc_id", "text_hash", "item_id", "n_windows", "share", (F.col("differences") > 0).alias("changed"))
