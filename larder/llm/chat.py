@@ -45,7 +45,8 @@ def format_windows(
     never cut: a window exceeds the budget only if its last turn is longer than
     ``history``, or the system turn leaves no room.  Null roles and texts count
     as empty, a null turn number comes first, and turns with equal numbers are
-    ordered by role and text; repeated rows are turns of their own.
+    ordered by role and text; repeated rows are turns of their own.  Turns with
+    a null ``conv_id`` form one conversation like any other.
     """
     if not 0 <= 2 * history <= budget:
         raise ValueError("history must be at most half the budget")
@@ -71,16 +72,17 @@ def format_windows(
         .withColumn("room", F.least(F.lit(history), F.lit(budget) - F.col("fixed") - F.col("new")))
         .withColumn("previous", F.lag("window").over(following))
         .where("previous IS NOT NULL")
-        .select("conv_id", F.col("window").alias("next"), F.col("previous").alias("window"), "begin", "room")
+        .select(F.col("conv_id").alias("of"), F.col("window").alias("next"), "previous", "begin", "room")
     )
+    same = F.col("conv_id").eqNullSafe(F.col("of"))
     columns = ["conv_id", "window", "place", "role", "text", "tokens", "repeated"]
     again = (
         counted.where("NOT system")
-        .join(spans.where("room > 0"), ["conv_id", "window"])
+        .join(spans.where("room > 0"), same & (F.col("window") == F.col("previous")))
         .where("begin - before <= room")
         .select("conv_id", F.col("next").alias("window"), "place", "role", "text", "tokens", F.lit(True).alias("repeated"))
     )
-    opening = counted.where("system").drop("window").join(spans.select("conv_id", F.col("next").alias("window")), "conv_id")
+    opening = counted.where("system").drop("window").join(spans.select("of", F.col("next").alias("window")), same)
     placed = (
         counted.withColumn("repeated", F.lit(False)).select(*columns)
         .unionByName(again)

@@ -38,5 +38,7 @@ def test_chat_windows_repeat_history_but_no_target(spark):
     assert format_windows(table.limit(0)).count() == 0
     again = table.select(unescape(escape("text")).alias("a"), "text").where("NOT a <=> text")
     assert again.count() == 0
+    unnamed = format_windows(table.where("conv_id = 1").selectExpr("CAST(NULL AS long) AS conv_id", "turn", "role", "text"), budget=200, history=60)
+    assert [tuple(w)[1:] for w in unnamed.orderBy("window").collect()] == [tuple(w)[1:] for w in found]
     with pytest.raises(ValueError):
         format_windows(table, budget=10, history=8)
