@@ -8,7 +8,8 @@ serial-correlation test.  A string in which structure is discovered is an
 identifier or a path; one in which none is found is reported as random.  The
 discoveries are controlled together over the whole corpus: a
 Benjamini-Hochberg threshold on p-values weighted by length, since a longer
-string gives the tests more to find.
+string gives the tests more to find.  However long it is, a string counts as
+structured only if its own p-value is small.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ CODED = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Encodings tried in turn: the characters of each, in the order of their values.
-ALPHABETS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, UPPER + LOWER + DIGITS + "+/-_")
+BASE62 = UPPER + LOWER + DIGITS
+ALPHABETS = (
+    DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, BASE62, BASE62 + "+/", BASE62 + "-_", BASE62 + "+/-_"
+)
 LEVEL = 0.05
 SPANS = "array<struct<start:long,kind:int,end:long,value:string>>"
 
@@ -60,12 +64,14 @@ def _upper_tail(z: Column) -> Column:
 
 
 def structure_p_value(value: Column) -> Column:
-    """P-value of the hypothesis that ``value`` is random in its encoding; null
-    if it doesn't mix letters with digits, as ordinary words don't."""
+    """P-value of the hypothesis that ``value`` is random in its encoding, the
+    largest if it can be in several; null if it doesn't mix letters with digits, as ordinary words don't."""
     alphabet = F.lit(ALPHABETS[-1])
     for symbols in ALPHABETS[-2::-1]:
         alphabet = F.when(F.translate(value, symbols, "") == "", F.lit(symbols)).otherwise(alphabet)
     n, size = F.length(value).cast("double"), F.length(alphabet).cast("double")
+    # Letters and digits alone can be of either encoding that begins with them.
+    sizes = F.when(alphabet == BASE62, F.array(F.lit(62.0), F.lit(64.0))).otherwise(F.array(size))
     places = F.transform(F.split(value, ""), lambda c: F.position(c, alphabet).cast("double") - 1)
 
     def tests(x: Column) -> Column:
@@ -84,8 +90,8 @@ def structure_p_value(value: Column) -> Column:
         least = F.least(_upper_tail(chi), 2 * _upper_tail(runs), 2 * _upper_tail(serial))
         return 1 - F.pow(1 - F.least(least, F.lit(1.0)), F.lit(3.0))
 
-    inputs = F.struct(places.alias("v"), n.alias("n"), size.alias("size"), value.alias("text"))
-    tested = F.transform(F.array(inputs), tests)[0]
+    inputs = F.transform(sizes, lambda size: F.struct(places.alias("v"), n.alias("n"), size.alias("size"), value.alias("text")))
+    tested = F.array_max(F.transform(inputs, tests))
     return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), tested)
 
 
@@ -94,12 +100,14 @@ def discovery_threshold(candidates: DataFrame, level: float = LEVEL) -> float:
     most ``level`` of the discoveries may be false; 0 if there is none.
 
     ``candidates`` has ``p`` and ``length``; a p-value is divided by its
-    string's length relative to the mean.  Only counts per step of p (a
+    string's length relative to the mean, but one above ``level`` is never a
+    discovery.  Only counts per step of p (a
     hundredth of a power of ten) are ordered, never the strings."""
     mean = candidates.agg(F.avg("length")).first()[0]
     if mean is None:
         return 0.0
-    step = F.greatest(F.ceil(100 * F.log10(F.greatest(F.col("p") * mean / F.col("length"), F.lit(1e-30)))), F.lit(-3000))
+    weighted = F.when(F.col("p") > level, F.lit(1.0)).otherwise(F.col("p") * mean / F.col("length"))
+    step = F.greatest(F.ceil(100 * F.log10(F.greatest(weighted, F.lit(1e-30)))), F.lit(-3000))
     counts = candidates.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"))
     ranked = counts.select(
         "step", F.sum("n").over(Window.orderBy("step")).alias("rank"), F.sum("n").over(Window.partitionBy()).alias("m")
@@ -131,7 +139,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
         scanned.select(doc_id, "known", F.filter(tested, lambda c: c["p"].isNotNull()).alias("coded")), "secret-spans"
     )
     limit = discovery_threshold(kept.select(F.explode("coded").alias("c")).select("c.p", "c.length"), level)
-    random = F.transform(F.filter("coded", lambda c: c["p"] / c["length"] > limit), lambda c: c["span"])
+    random = F.transform(F.filter("coded", lambda c: (c["p"] > level) | (c["p"] / c["length"] > limit)), lambda c: c["span"])
     return kept.select(doc_id, F.array_sort(F.concat("known", random)).alias("spans"))
 
 
