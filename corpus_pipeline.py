@@ -26,9 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality_score("text", model) >= KEEP_AT)
 
 
+# A source holds many sites, so a line that one of them repeats is on few of its
+# documents.  Short lines recur by chance, long ones don't: the ratio is halved
+# for each 8 bytes, to 50 documents in a million at 80 bytes and none at 200.
+HALVED_BY = 8
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats."""
-    cleaned = drop_boilerplate(docs)
+    cleaned = drop_boilerplate(docs, halved_by=HALVED_BY)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 

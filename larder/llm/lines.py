@@ -1,7 +1,8 @@
 """Dropping lines that a site repeats on many of its pages.
 
 Lines are compared trimmed, by hash.  Per site, the pages that contain a line
-are divided by the site's pages; a line above the ratio is boilerplate.  Pages
+are divided by the site's pages; a line above the ratio is boilerplate.  The
+ratio can fall with a line's length, since long lines don't recur by chance.  Pages
 of a site with equal text count once, so a page stored many times doesn't make
 its own lines boilerplate.
 """
@@ -11,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import key_of, lookup, stored
+from larder.llm.tables import key_of, stored
+from larder.operators.joins import join_small
 from larder.sources.tables import read_table
 
 RATIO = 0.05
 LEAST_PAGES = 5
+LISTED = 1000  # boilerplate lines of a site that are looked up in one list
 
 # Elements whose content is no text, and tags that end a line.
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>"
@@ -33,23 +36,27 @@ def html_lines(html: str) -> Column:
     return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n"))
 
 
-def _line_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
-
-
-def boilerplate_lines(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
-    """``site_key, boilerplate``: the hashes of each site's boilerplate lines.
-    A site has at most (lines on a page / ratio) of them on average."""
-    on_page = pages.select("site_key", F.xxhash64("text").alias("page"), _line_hashes(F.col("text")).alias("lines"))
+def boilerplate_lines(pages: DataFrame, ratio: float, least_pages: int, halved_by: int | None) -> tuple[DataFrame, list[str]]:
+    """Lists ``boilerplate`` of line hashes, and the columns that say for which
+    pages each list is: all of a ``site_key``, or, if a site has many such lines,
+    those with the same text (``page``) too."""
+    line = lambda x: F.struct(F.xxhash64(F.trim(x)).alias("line"), F.octet_length(F.trim(x)).alias("bytes"))
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), line))
     # One row per distinct page with a null line stands for the page itself.
-    found = on_page.select(
-        "site_key", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("lines"))).alias("line")
-    ).distinct()
-    counted = found.groupBy("site_key", "line").agg(F.count(F.lit(1)).alias("pages"))
-    counted = stored(counted.where((F.col("pages") >= least_pages) | F.col("line").isNull()), "frequent-lines")
+    whole = F.array(F.struct(F.lit(None).cast("long").alias("line"), F.lit(0).alias("bytes")))
+    found = pages.select("site_key", "page", F.inline(F.concat(whole, F.filter(lines, lambda x: x["bytes"] > 0)))).distinct()
+    counted = found.groupBy("site_key", "line").agg(F.count(F.lit(1)).alias("pages"), F.first("bytes").alias("bytes"))
+    counted = stored(counted.where("pages > 1 OR line IS NULL"), "frequent-lines")
     totals = counted.where("line IS NULL").select("site_key", F.col("pages").alias("total"))
-    often = lookup(counted.where("line IS NOT NULL"), totals, "site_key").where(F.col("pages") > ratio * F.col("total"))
-    return stored(often.groupBy("site_key").agg(F.collect_list("line").alias("boilerplate")), "boilerplate")
+    share = F.lit(ratio) if halved_by is None else ratio * F.pow(F.lit(0.5), F.col("bytes") / halved_by)
+    often = join_small(counted.where("line IS NOT NULL"), totals, "site_key").where(
+        (F.col("pages") > share * F.col("total")) & (F.col("pages") >= least_pages)
+    )
+    often = stored(often.select("site_key", "line"), "boilerplate-lines")
+    many = not often.groupBy("site_key").count().where(F.col("count") > LISTED).isEmpty()
+    on = ["site_key", "page"] if many else ["site_key"]
+    listed = join_small(found, often, ["site_key", "line"]) if many else often
+    return stored(listed.groupBy(*on).agg(F.collect_list("line").alias("boilerplate")), "boilerplate"), on
 
 
 def drop_boilerplate(
@@ -58,18 +65,20 @@ def drop_boilerplate(
     text: str | Column = "text",
     ratio: float = RATIO,
     least_pages: int = LEAST_PAGES,
+    halved_by: int | None = None,
 ) -> DataFrame:
     """Every row of ``pages`` as a struct ``row``, with ``text`` (what is left),
     ``n_lines`` and ``n_dropped``.
 
     Dropped are lines on more than ``ratio`` of their site's pages and on at
-    least ``least_pages`` of them; blank lines stay.  Null is a site of its own.
+    least ``least_pages`` of them; blank lines stay.  With ``halved_by``, the ratio is halved for each so many
+    bytes of the line.  Null is a site of its own.
     A null text stays null with no lines, an empty one stays empty, a text of
     boilerplate alone becomes empty.  Repeated rows are all returned.
     """
     column = F.col(text) if isinstance(text, str) else text
-    keyed = pages.select(F.struct("*").alias("row"), key_of(site).alias("site_key"), column.alias("text"))
-    dropped = boilerplate_lines(keyed.where("text IS NOT NULL"), ratio, least_pages)
+    keyed = pages.select(F.struct("*").alias("row"), key_of(site).alias("site_key"), column.alias("text"), F.xxhash64(column).alias("page"))
+    dropped, on = boilerplate_lines(keyed.where("text IS NOT NULL"), ratio, least_pages, halved_by)
     blank = F.xxhash64(F.lit(""))
     lines = F.split("text", "\n")
     kept = F.filter(
@@ -77,7 +86,7 @@ def drop_boilerplate(
         lambda line: (F.xxhash64(F.trim(line)) == blank) | ~F.array_contains("boilerplate", F.xxhash64(F.trim(line))),
     )
     kept = F.when(F.col("boilerplate").isNull(), lines).otherwise(kept)
-    return lookup(keyed, dropped, "site_key").select(
+    return join_small(keyed, dropped, on, "left").select(
         "row",
         F.array_join(kept, "\n").alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
