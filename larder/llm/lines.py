@@ -50,7 +50,7 @@ def boilerplate_lines(pages: DataFrame, ratio: float, least_pages: int, halved_b
     totals = counted.where("line IS NULL").select("site_key", F.col("pages").alias("total"))
     share = F.lit(ratio) if halved_by is None else ratio * F.pow(F.lit(0.5), F.col("bytes") / halved_by)
     often = join_small(counted.where("line IS NOT NULL"), totals, "site_key").where(
-        (F.col("pages") > share * F.col("total")) & (F.col("pages") >= least_pages)
+        (F.col("pages") > share * F.col("total")) & ((F.col("pages") >= least_pages) | (F.col("pages") * 2 > F.col("total")))
     )
     often = stored(often.select("site_key", "line"), "boilerplate-lines")
     many = not often.groupBy("site_key").count().where(F.col("count") > LISTED).isEmpty()
@@ -70,8 +70,9 @@ def drop_boilerplate(
     """Every row of ``pages`` as a struct ``row``, with ``text`` (what is left),
     ``n_lines`` and ``n_dropped``.
 
-    Dropped are lines on more than ``ratio`` of their site's pages and on at
-    least ``least_pages`` of them; blank lines stay.  With ``halved_by``, the ratio is halved for each so many
+    Dropped are lines on more than ``ratio`` of their site's pages that are on at
+    least ``least_pages`` of them or, on small sites, on two and more than half;
+    blank lines stay.  With ``halved_by``, the ratio is halved for each so many
     bytes of the line.  Null is a site of its own.
     A null text stays null with no lines, an empty one stays empty, a text of
     boilerplate alone becomes empty.  Repeated rows are all returned.
