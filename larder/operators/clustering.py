@@ -21,7 +21,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RAW_FEATURES = "raw_features"
@@ -90,6 +90,21 @@ def assign_clusters(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
+def centre_offsets(
+    model: PipelineModel, prediction_col: str = "cluster_id", features_col: str = FEATURES
+) -> Column:
+    """``array<double>``: how far each standardised feature of an assigned row
+    lies from that of its centre.  The k centres are constants of the plan."""
+    centres = [F.array(*[F.lit(float(x)) for x in centre]) for centre in model_stages(model)[2].clusterCenters()]
+    own = F.element_at(F.array(*centres), F.col(prediction_col).cast("int") + 1)
+    return F.zip_with(vector_to_array(F.col(features_col)), own, lambda x, centre: x - centre)
+
+
+def squared_length(offsets: Column) -> Column:
+    """Sum of the squares of an array's numbers."""
+    return F.aggregate(offsets, F.lit(0.0), lambda total, x: total + x * x)
+
+
 def cluster_count(model: PipelineModel | KMeansModel) -> int:
     """Number of centres the fit produced (fewer than k when there are fewer
     distinct points)."""

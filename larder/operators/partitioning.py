@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def for_iterations(df: DataFrame) -> DataFrame:
+# Numbers that one partition of a training table holds, as bytes.
+TRAINING_BYTES = 2 * 1024 * 1024
+
+
+def for_iterations(df: DataFrame, rows: int, numbers: int | None = None) -> DataFrame:
     """Even out a table that iterative work (a model fit) will read many times.
 
     Spark reads and cleans the input with all of its splits and only then deals
-    the rows, by now a few numbers each, into partitions of its advisory size;
-    their number follows from the data, not from the cores at hand.
+    the rows, by now a few numbers each, into partitions of a few MB.  ``rows``
+    is their count or an upper bound of it and ``numbers`` how many each holds
+    (one a column, if not given), so the partitions follow from the data, not
+    from the session's settings: a cached table keeps the number it was given.
     """
-    return df.hint("rebalance")
+    size = rows * 8 * (numbers or len(df.columns))
+    return df.repartition(max(1, math.ceil(size / TRAINING_BYTES)))
 
 
 def computed_once(df: DataFrame, keep: Sequence[str | Column], computed: Sequence[Column]) -> DataFrame:

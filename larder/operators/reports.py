@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.clustering import squared_length
+
 
 def cluster_profile(
     predictions: DataFrame,
@@ -75,6 +77,32 @@ def as_table(report: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
+def cluster_outliers(
+    assigned: DataFrame,
+    offsets: Column,
+    key: str,
+    columns: Sequence[str],
+    features: Sequence[str],
+    cluster_col: str = "cluster_id",
+    n: int = 20,
+) -> DataFrame:
+    """The ``n`` rows of each cluster that lie farthest from its centre:
+    ``cluster_id, rank, <key>, <columns>, <features>, distance, suspect``.
+
+    ``offsets`` holds, for each feature, how far the row lies from the centre;
+    ``suspect`` names the feature with the largest (of equal ones, the first).
+    Equal distances rank by ``key``."""
+    measured = assigned.select(
+        F.col(cluster_col).cast("int").alias("cluster_id"), key, *columns, *features, offsets.alias("offsets")
+    )
+    sizes = F.transform("offsets", F.abs)
+    suspect = F.element_at(F.array(*[F.lit(f) for f in features]), F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    far = measured.withColumn("distance", F.sqrt(squared_length(F.col("offsets"))))
+    order = Window.partitionBy("cluster_id").orderBy(F.desc("distance"), key)
+    ranked = far.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("cluster_id", "rank", key, *columns, *features, "distance", suspect.alias("suspect"))
+
+
 def cluster_categories(assigned: DataFrame, categories: str, cluster_col: str = "cluster_id") -> DataFrame:
     """What each cluster holds, by the comma-separated ``categories`` of its
     rows: ``cluster_id, category, products, share`` of the cluster's rows, and

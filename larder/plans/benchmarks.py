@@ -53,7 +53,8 @@ def silhouette_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_embeddings(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """K-means on standardised embeddings: size of each cluster and the
     assignment's silhouette on every row."""
-    scaled = standardized_embeddings(for_iterations(read_table(spark, tables_dir, "embeddings"))).select("features")
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    scaled = standardized_embeddings(for_iterations(embeddings, embeddings.count(), EMBEDDING_DIM)).select("features")
     cached = scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = clustering.fit_vector_clusters(cached, k, seed)
@@ -71,7 +72,8 @@ def kmeans_lineitem(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
     """K-means on lineitem's four measures (standardised), profiled per
     cluster in original units."""
     features = LINEITEM.features
-    rows = for_iterations(cleaning.drop_incomplete(read_table(spark, tables_dir, "lineitem").select(*features), features))
+    lines = read_table(spark, tables_dir, "lineitem").select(*features)
+    rows = for_iterations(cleaning.drop_incomplete(lines, features), lines.count())
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = clustering.fit_clusters(cached, features, k, seed)

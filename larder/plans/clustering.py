@@ -5,9 +5,10 @@ count the funnel, sample the training rows, refuse too few rows, fit the
 assembler/scaler/k-means pipeline, score the silhouette, profile the
 clusters, then save the model, the reports and -- last, as the completion
 marker -- the run record.  Nothing is written until fitting and scoring have
-finished.  Outputs replace those of a stopped run, so a rerun leaves exactly one
-complete run; a folder that already holds a complete run is refused, so its
-record never stands beside another run's model.
+finished.  Outputs replace those of an earlier run in the same folder, whether it
+finished or was stopped: its record is withdrawn first, so that no record ever
+stands beside another run's model, and a run that fails before it saves anything
+leaves the earlier one whole.
 
 Scale notes: the funnel is one conditional aggregate over the parsed rows;
 the training rows are persisted once (the scaler pass, up to 20 k-means
@@ -111,8 +112,8 @@ def prepare_products(
     keep: Sequence[str] = (),
     with_meta: bool = False,
 ) -> PreparedProducts:
-    """Check columns, count the input, and persist its clean rows (a few
-    partitions per core, see ``for_iterations``) and their count.
+    """Check columns, count the input, and persist its clean rows (in
+    partitions of a few MB, see ``for_iterations``) and their count.
 
     Only the measures are kept, plus ``keep`` columns and, with ``with_meta``,
     the descriptive columns (long free text that the fit never reads).  The
@@ -122,7 +123,7 @@ def prepare_products(
     rows_before = products.count()
     parsed = cleaning.parse_measures(products, spec, keep=keep)
     wanted = [*keep, *(spec.meta if with_meta else ()), *spec.features]
-    clean_rows = for_iterations(parsed.where(cleaning.is_clean(spec)).select(*wanted))
+    clean_rows = for_iterations(parsed.where(cleaning.is_clean(spec)).select(*wanted), rows_before)
     clean_rows = clean_rows.persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedProducts(clean_rows, rows_before, clean_rows.count())
 
@@ -155,6 +156,7 @@ def run_clustering(
     on_output: Callable[[str, str], None] | None = None,
     prepared: PreparedProducts | None = None,
     sample_key: str | None = None,
+    more_tables: Callable[[PipelineModel], dict[str, DataFrame]] | None = None,
 ) -> ClusteringRun:
     """Run the clustering job over raw ``products`` and save its outputs.
 
@@ -167,10 +169,11 @@ def run_clustering(
     written, for progress reporting.  ``prepared`` lets several runs share
     one cleaning of the same input.  With ``sample_key`` the training rows
     are the keyed sample (a hash of seed and that column), the same under any
-    partitioning; otherwise a seeded Bernoulli sample.
+    partitioning; otherwise a seeded Bernoulli sample.  ``more_tables`` derives
+    further tables from the fitted model; they are saved as Parquet under their
+    names before the record.
 
-    Raises ``ValueError`` on missing columns or fewer than ``k`` training rows,
-    and ``FileExistsError`` if ``output_dir`` holds a complete run.
+    Raises ``ValueError`` on missing columns or fewer than ``k`` training rows.
     """
     started = datetime.now(timezone.utc)
     run_id = run_id or new_run_id(started)
@@ -178,8 +181,6 @@ def run_clustering(
         raise ValueError(f"k must be at least 2, got {k}.")
     if sample_fraction < 0:
         raise ValueError(f"Sample fraction must be non-negative, got {sample_fraction}.")
-    if has_record(products.sparkSession, f"{output_dir}/metrics.json"):
-        raise FileExistsError(f"{output_dir} already holds a complete run; choose another folder.")
     owned = prepared is None
     keep = (sample_key,) if sample_key else ()
     prepared = prepared or prepare_products(products, spec, input_name, keep, with_meta=legacy)
@@ -209,6 +210,9 @@ def run_clustering(
         spark = predictions.sparkSession
         profile = spark.createDataFrame(profile_rows, profile_schema(features, cluster_col))
 
+        schema, metrics_path = LEGACY_RECORD_SCHEMA if legacy else RECORD_SCHEMA, f"{output_dir}/metrics.json"
+        if has_record(spark, metrics_path):
+            write_record(spark.createDataFrame([], schema), metrics_path)
         model_path = f"{output_dir}/model"
         outputs = {"model": save_model(model, model_path)}
         if on_output:
@@ -229,6 +233,12 @@ def run_clustering(
             outputs[name] = path
             if on_output:
                 on_output(name, path)
+        for name, frame in (more_tables(model) if more_tables else {}).items():
+            path = f"{output_dir}/{name}"
+            frame.write.mode("overwrite").parquet(path)
+            outputs[name] = path
+            if on_output:
+                on_output(name, path)
     finally:
         if sampled:
             training.unpersist()
@@ -249,10 +259,7 @@ def run_clustering(
         "silhouette": score,
         "model_path": model_path,
     }
-    schema = LEGACY_RECORD_SCHEMA if legacy else RECORD_SCHEMA
-    spark = prepared.clean_rows.sparkSession
     record_row = {f.name: record[f.name] for f in schema.fields}
-    metrics_path = f"{output_dir}/metrics.json"
     write_record(spark.createDataFrame([record_row], schema), metrics_path)
     outputs["metrics"] = metrics_path
     if on_output:
@@ -313,7 +320,7 @@ def fit_products(
     names more columns of theirs to carry along."""
     products = read_table(spark, tables_dir, PRODUCTS)
     clean_rows = cleaning.clean(products, NUTRITION, keep=keep, source=PRODUCTS)
-    training = for_iterations(sampling.sample_bernoulli(clean_rows, sample_fraction, seed))
+    training = for_iterations(sampling.sample_bernoulli(clean_rows, sample_fraction, seed), products.count())
     # The fit reads only the measures; the descriptive columns stay lazy.
     cached = training.select(*NUTRITION.features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -463,6 +470,17 @@ def clustering_rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFra
     return read_run_record(spark, out)
 
 
+def clustering_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A second run, with three clusters, into the folder of a finished run of
+    five: the second run's record and clusters, read back from the folder."""
+    out = new_folder(spark, "rerun")
+    products = read_table(spark, tables_dir, PRODUCTS)
+    run_clustering(products, out, run_id="first")
+    run_clustering(products, out, run_id="second", k=3)
+    record = read_run_record(spark, out).select("run_id", "k", "rows_for_training")
+    return F.broadcast(record).join(read_cluster_stats(spark, out).select("cluster_id", "cluster_count"))
+
+
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fitted model, reload it, and compare predictions and centres."""
     fitted = fit_products(spark, tables_dir)

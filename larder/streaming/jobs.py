@@ -12,13 +12,15 @@ Result tables are micro-batch logs (see ``larder.streaming.sinks``); the
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.numbers import parse_number
 from larder.operators import cleaning
+from larder.operators.clustering import centre_offsets, squared_length
 from larder.operators.snapshot import (
     latest_export_rows,
     newest_versions,
@@ -208,6 +210,29 @@ def quarantined_updates_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return read_quarantine(spark, out)
 
 
+def scored_edits(batch: DataFrame, model: PipelineModel, result: Column, name: str) -> DataFrame:
+    """Each edit's earliest message of a batch with ``result``, an expression over
+    the model's output, as ``name``; it is NULL for messages that fail cleaning."""
+    features, clean = NUTRITION.features, F.size("bad_features") == 0
+    classified = classify_updates(earliest_messages(batch))
+    # The model reads the parsed measures under their own names; failing
+    # messages get zeros there, since the assembler rejects NULL and NaN.
+    numeric = classified.select(
+        "update_id",
+        "arrived_at",
+        *[c for c in EDIT_COLUMNS if c not in features],
+        *[F.col(f).alias(f"raw_{f}") for f in features],
+        "bad_features",
+        *[F.when(clean, parse_number(f)).otherwise(F.lit(0.0)).alias(f) for f in features],
+    )
+    return model.transform(numeric).select(
+        "update_id",
+        "arrived_at",
+        *[F.col(f"raw_{c}").alias(c) if c in features else F.col(c) for c in EDIT_COLUMNS],
+        F.when(clean, result).alias(name),
+    )
+
+
 SCORE_VERSION_SCHEMA = T.StructType([*_edit_fields(), T.StructField("cluster_id", T.IntegerType())])
 
 
@@ -222,28 +247,9 @@ def start_score_updates(
     saved model; failing messages get no cluster.  Each batch writes the ids
     it touched to ``output``; :func:`read_scores` resolves them."""
     model = load_model(model_path)
-    features = NUTRITION.features
-    clean = F.size("bad_features") == 0
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_updates(earliest_messages(batch))
-        # The model reads the parsed measures under their own names; failing
-        # messages get zeros there (the assembler rejects NULL and NaN) and
-        # their cluster id is dropped afterwards.
-        numeric = classified.select(
-            "update_id",
-            "arrived_at",
-            *[c for c in EDIT_COLUMNS if c not in features],
-            *[F.col(f).alias(f"raw_{f}") for f in features],
-            "bad_features",
-            *[F.when(clean, parse_number(f)).otherwise(F.lit(0.0)).alias(f) for f in features],
-        )
-        scored = model.transform(numeric).select(
-            "update_id",
-            "arrived_at",
-            *[F.col(f"raw_{c}").alias(c) if c in features else F.col(c) for c in EDIT_COLUMNS],
-            F.when(clean, F.col("cluster_id")).cast("int").alias("cluster_id"),
-        )
+        scored = scored_edits(batch, model, F.col("cluster_id").cast("int"), "cluster_id")
         write_log_batch(scored, output, batch_id)
 
     return _start(updates, write, checkpoint, "append", available_now)
@@ -275,6 +281,68 @@ def score_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_scores(spark, f"{out}/scores")
 
 
+# ---------------------------------------------------------------------------
+# Drift: do arriving edits still fit the saved model?
+# ---------------------------------------------------------------------------
+
+DRIFT_VERSION_SCHEMA = T.StructType([*_edit_fields(), T.StructField("sq_distance", T.DoubleType())])
+
+
+def start_drift(
+    updates: DataFrame, model_path: str, output: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Measure how far each clean edit lies from its nearest centre of the saved
+    model.  Each batch writes the ids it touched, so late and redelivered messages
+    correct the months they belong to when :func:`read_drift` sums them up."""
+    model = load_model(model_path)
+    distance = squared_length(centre_offsets(model))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_log_batch(scored_edits(batch, model, distance, "sq_distance"), output, batch_id)
+
+    return _start(updates, write, checkpoint, "append", available_now)
+
+
+def _first_distances(rows: DataFrame) -> DataFrame:
+    return earliest_messages(rows, ("sq_distance",))
+
+
+def read_drift(spark: SparkSession, output: str, training_mean: float | None) -> DataFrame:
+    """Per UTC month in which edits were made: all edits, clean ones, their mean
+    squared distance, and that mean relative to the training rows' one."""
+    edits = read_log(spark, output, DRIFT_VERSION_SCHEMA, _first_distances)
+    seconds = F.unix_micros("modified_at") / F.lit(1_000_000)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / F.lit(86_400)).cast("int"))
+    monthly = edits.groupBy(F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.count("sq_distance").alias("clean_edits"),
+        F.avg("sq_distance").alias("mean_sq_distance"),
+    )
+    return monthly.withColumn("drift", F.col("mean_sq_distance") / F.nullif(F.lit(training_mean).cast("double"), F.lit(0.0)))
+
+
+def compact_drift(spark: SparkSession, output: str, checkpoint: str) -> int | None:
+    """Snapshot the resolved edits so reads start from them."""
+    return compact(spark, output, DRIFT_VERSION_SCHEMA, _first_distances, checkpoint)
+
+
+def mean_sq_distance(model: PipelineModel, clean_rows: DataFrame) -> float | None:
+    """Mean squared distance of rows to their nearest centre, over all rows."""
+    distance = squared_length(centre_offsets(model))
+    return model.transform(clean_rows.select(*NUTRITION.features)).agg(F.avg(distance)).first()[0]
+
+
+def model_drift_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save a model on ``product_export``, stream ``product_updates`` past
+    it, and report month by month how well the edits fit."""
+    out, products = new_folder(spark, "model-drift"), read_table(spark, tables_dir, PRODUCTS)
+    run = run_clustering(products, f"{out}/run")
+    training_mean = mean_sq_distance(load_model(run.model_path), cleaning.clean(products))
+    updates = table_stream(spark, tables_dir, "product_updates")
+    run_to_end(start_drift(updates, run.model_path, f"{out}/drift", f"{out}/checkpoint"))
+    return read_drift(spark, f"{out}/drift", training_mean)
+
+
 # ---------------------------------------------------------------------------
 # Product table upsert
 # ---------------------------------------------------------------------------

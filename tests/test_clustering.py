@@ -226,13 +226,26 @@ def test_run_record_states_the_funnel(spark, sf001):
     assert -1 <= record.silhouette <= 1
 
 
-def test_complete_run_is_not_overwritten(spark, products, scratch_dir):
+def test_second_run_replaces_a_finished_one(spark, products, scratch_dir):
+    from larder.sources.reports import has_record
+
     out = f"{scratch_dir}/run"
     run_clustering(products, out, k=3, run_id="first")
-    with pytest.raises(FileExistsError, match="complete run"):
-        run_clustering(products, out, k=2, run_id="second")
+    with pytest.raises(TooFewRowsError):
+        run_clustering(products, out, k=1000, run_id="second")
     assert read_run_record(spark, out).first().run_id == "first"
 
+    def stop(name, path):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        run_clustering(products, out, k=2, run_id="second", on_output=stop)
+    assert not has_record(spark, f"{out}/metrics.json") and read_run_record(spark, out).isEmpty()
+    run_clustering(products, out, k=2, run_id="second")
+    assert [r.run_id for r in read_run_record(spark, out).collect()] == ["second"]
+    assert read_cluster_stats(spark, out).count() == 2
+    assert len(load_model(f"{out}/model").stages[2].clusterCenters()) == 2
+
 
 def test_grid_row_with_one_cluster(spark, products, scratch_dir):
     from larder.plans.clustering import run_grid_over

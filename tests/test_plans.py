@@ -61,10 +61,23 @@ def test_training_tables_keep_their_splits_while_cleaned(spark):
     from larder.operators.partitioning import for_iterations
 
     many = spark.range(0, 1000, 1, 100).selectExpr("id", "id * 2 AS x")
-    evened = for_iterations(many)
+    evened = for_iterations(many, 1000)
     assert many.rdd.getNumPartitions() == 100
-    assert "REBALANCE" in _physical(evened)
     assert sorted(r.id for r in evened.collect()) == list(range(1000))
+    # 16 bytes a row, 2 MB a partition, whatever the session's settings.
+    assert for_iterations(many, 1000).persist().rdd.getNumPartitions() == 1
+    assert for_iterations(many, 1_000_000).rdd.getNumPartitions() == 8
+
+
+def test_training_rows_are_cached_in_few_partitions(spark, sf001):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        prepared = clustering.prepare_products(spark.read.parquet(f"{sf001}/product_export.parquet"))
+        assert prepared.clean_rows.rdd.getNumPartitions() == 1
+        prepared.clean_rows.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def test_small_side_broadcast_only_within_bounds(spark):
