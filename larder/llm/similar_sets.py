@@ -36,13 +36,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE = 3
 SIMILARITY = 0.9
-OVERLAP = 4  # n-grams that the leading parts of similar sets have in common
+OVERLAP = 8  # n-grams that the leading parts of similar sets have in common
 GROUP = 1_000_000  # n-grams of a group's members, at most
 MEMBER = 200  # n-grams that a member counts for besides its own
 CELLS = 4_000_000  # n-grams or pairs that are compared at a time
-HOMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], U)
+# Factors of the hash functions whose least n-grams, two at a time, name groups.
+HOMES = np.random.default_rng(11).integers(1, 2**63, 12, dtype=np.uint64) * U(2) + U(1)
 # Which n-grams are frequent is estimated: those that a few sets of a sample share.
-SAMPLE, FREQUENT = 0.02, 3
+SAMPLE, FREQUENT = 0.05, 2
 
 
 def least_size(similarity: float) -> int:
@@ -66,7 +67,7 @@ def leading_part(shingles: np.ndarray, frequent: np.ndarray, similarity: float)
 
 def document_sets(text: str | Column, size: int, frequent: np.ndarray, similarity: float) -> Column:
     """Struct of a text's set: ``key``, ``n``, ``lead`` (its leading part) and
-    ``homes`` (minwise n-grams, of which similar sets share most)."""
+    ``homes`` (pairs of minwise n-grams: similar sets share most, others none)."""
 
     @F.pandas_udf("key binary, n long, lead array<long>, homes array<long>")
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -75,8 +76,9 @@ def document_sets(text: str | Column, size: int, frequent: np.ndarray, similarit
             for text in batch:
                 found = shingle_set(text, size)
                 lead = leading_part(found, frequent, similarity)
-                homes = [found[(found * h).argmin()] for h in HOMES] if len(lead) else []
-                rows.append((set_key(found), len(found), lead.view(np.int64), np.array(homes, U).view(np.int64)))
+                least = np.array([(found * h).min() for h in HOMES] if len(lead) else [], U)
+                homes = least[::2] * HOMES[0] + least[1::2]
+                rows.append((set_key(found), len(found), lead.view(np.int64), homes.view(np.int64)))
             yield pd.DataFrame(rows, columns=["key", "n", "lead", "homes"])
 
     return sets(text)
@@ -95,10 +97,10 @@ def frequent_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 def grouped(classes: DataFrame) -> DataFrame:
     """``set_id, group, lead``: each set in the group of the most popular of its
-    minwise n-grams, so that copies of one text meet in few groups.  Groups with
+    homes, so that copies of one text meet in few groups.  Groups with
     more than ``GROUP`` n-grams are cut into slices."""
     homes = classes.select("set_id", "n", F.explode("homes").alias("home"))
-    popular = stored(homes.groupBy("home").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "popular-shingles")
+    popular = stored(homes.groupBy("home").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "popular-homes")
     best = homes.join(popular, "home").groupBy("set_id", "n").agg(F.max(F.struct("sets", "home")).getField("home").alias("home"))
     best = stored(best, "homes")
     slices = best.groupBy("home").agg(F.ceil(F.sum(F.col("n") + MEMBER) / GROUP).alias("slices"))
@@ -189,8 +191,9 @@ def _compare(similarity: float):
                         group = Group(ids, sets, similarity)
                         yield from opened()
                     at, ids, sets, group = groups[begin], [], [], None
-                new_ids = batch["set_id"].iloc[begin:end].tolist()
-                new_sets = [np.frombuffer(s, U) for s in batch["shingles"].iloc[begin:end]]
+                part = batch.iloc[begin:end].drop_duplicates("set_id")
+                part = part[part["set_id"] != (ids[-1] if ids else None)]
+                new_ids, new_sets = part["set_id"].tolist(), [np.frombuffer(s, U) for s in part["shingles"]]
                 if not visits[begin]:
                     ids, sets = ids + new_ids, sets + new_sets
                     continue
@@ -200,7 +203,8 @@ def _compare(similarity: float):
                     group = Group(ids, sets, similarity)
                     yield from opened()
                 ids, sets = new_ids, new_sets
-                yield from opened()
+                if ids:
+                    yield from opened()
         if group is None and len(ids) > 1:
             group = Group(ids, sets, similarity)
             yield from opened()
@@ -208,14 +212,19 @@ def _compare(similarity: float):
     return compare
 
 
-def full_sets(text: str | Column, size: int) -> Column:
-    """A text's whole set as bytes."""
+def whole_sets(size: int):
+    """Texts' sets as bytes, in place of the texts.  Of repeated rows, a task hands
+    on one."""
 
-    @F.pandas_udf("binary")
-    def sets(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingle_set(text, size).tobytes())
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
+        for batch in batches:
+            rows = batch[~batch["set_id"].duplicated() & ~batch["set_id"].isin(seen)]
+            seen.update(rows["set_id"])
+            shingles = [shingle_set(text, size).tobytes() for text in rows["text"]]
+            yield pd.DataFrame({"set_id": rows["set_id"].array, "shingles": shingles, "places": rows["places"].array})
 
-    return sets(text)
+    return sets
 
 
 def similar_documents(
@@ -242,11 +251,14 @@ def similar_documents(
     )
     groups = grouped(classes.select("set_id", "n", "lead", "homes"))
     places = stored(open_groups(groups, common_part(similarity)), "comparisons")
-    # A set is worked out again where its text lies, once for repeated rows.
-    wanted = stored(classes.select("set_id", "at").join(places.select("set_id").distinct(), "set_id"), "compared-sets")
+    # A set is worked out again where its text lies, with the groups that it goes to.
+    goals = places.groupBy("set_id").agg(F.collect_list(F.struct("group", "visit")).alias("places"))
+    wanted = stored(classes.select("set_id", "at").join(goals, "set_id"), "compared-sets")
     texts = join_small(docs.select(locator(doc_id, text), F.col(text).alias("text")), wanted, "at")
-    whole = texts.groupBy("set_id").agg(F.first("text").alias("text")).select("set_id", full_sets("text", shingle).alias("shingles"))
-    dealt = whole.join(places, "set_id").repartition("group").sortWithinPartitions("group", "visit")
+    whole = texts.select("set_id", "text", "places").mapInPandas(
+        whole_sets(shingle), "set_id long, shingles binary, places array<struct<group: long, visit: boolean>>"
+    )
+    dealt = whole.select("set_id", "shingles", F.inline("places")).repartition("group").sortWithinPartitions("group", "visit", "set_id")
     links = stored(dealt.mapInPandas(_compare(similarity), "a long, b long"), "similar-sets")
     together = classes.select("key", "id", "copies", F.col("set_id").alias("node")).join(connect(links), "node", "left").where(
         "first IS NOT NULL OR copies > 1"
