@@ -22,9 +22,9 @@ def bit_table(names: DataFrame, name: str) -> np.ndarray:
     """The table of a column of names, of which the lowest three bits don't count."""
     word = F.shiftrightunsigned(name, 9).bitwiseAND(F.lit(BIT_WORDS - 1))
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({name}, 3) & 63 as int))")
-    words = names.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = names.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(BIT_WORDS, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(U)
 
 

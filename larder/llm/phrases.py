@@ -35,8 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORDS = 5  # words of a phrase, at most
 SUPPORT = 100  # occurrences of a phrase, at least
 SAMPLE = 0.1  # share of the texts that proposes phrases
-CHUNK = 2_000_000  # characters that are worked on at a time
-PENDING = 2_000_000  # phrases that a task adds up before it hands them on
+CHUNK = 500_000  # characters that are worked on at a time
+PENDING = 1_000_000  # phrases that a task adds up before it hands them on
 TOP = 2000
 
 BREAKS = ".,;:!?\n\x0b\f\r"  # end a piece of text; no phrase crosses them
