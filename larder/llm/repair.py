@@ -37,7 +37,7 @@ RETURN, DELETE, INSERT, COMPLETE = 3, 4, 3, 3  # costs: another role, deletion,
 NONE, BLANK, DUPLICATE, TRUNCATED = range(4)  # a turn's fault
 FAULTS = [None, "blank", "duplicate", "truncated"]
 ROLES = {"u": "user", "a": "assistant"}
-ROLE_INITIALS = ["s", "u", "a"]
+SYMBOLS = {(role, fault): f"{role}{fault}" for role in "sua-" for fault in range(4)}
 
 # States: nothing yet, after the system turn, after a user turn, after an assistant turn.
 STATES = range(4)
@@ -136,21 +136,23 @@ class Conversation:
     """One conversation on its way through a task."""
 
     def __init__(self, key: str):
-        self.key, self.parts, self.edits, self.at, self.last = key, [], None, 0, ""
+        self.key, self.turns, self.edits, self.at, self.last = key, [], None, 0, ""
 
     def plan(self) -> None:
         """Choose the edits, once all symbols are known."""
-        turns = pd.concat(self.parts, ignore_index=True) if len(self.parts) > 1 else self.parts[0]
-        initial, fault = turns["role"].str[:1].to_numpy(), turns["fault"].to_numpy().copy()
-        if len(turns) > 1:
-            fault[turns["digest"].duplicated().to_numpy() & (fault != BLANK)] = DUPLICATE
-        symbols = [f"{i if i in ROLE_INITIALS else '-'}{f}" for i, f in zip(initial, fault.tolist())]
+        turns, self.turns = self.turns, []
+        initial, seen, faults, symbols = [role[:1] for role, *_ in turns], set(), bytearray(), []
+        for role, (_, fault, digest, _) in zip(initial, turns):
+            fault = DUPLICATE if digest in seen and fault != BLANK else fault
+            seen.add(digest)
+            faults.append(fault)
+            symbols.append(SYMBOLS.get((role, fault)) or SYMBOLS["-", fault])
         # Short conversations share few patterns.
         self.cost, self.edits = _known("".join(symbols)) if len(symbols) <= 32 else cheapest_edits(symbols)
-        self.faults, self.parts = fault.astype(np.int8), []
+        self.faults = faults
         self.illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initial, initial[1:]))
-        turn = turns["turn"].to_numpy()[turns["has_turn"].to_numpy()]
-        self.gaps = int(turn.max() - turn.min() + 1 - len(np.unique(turn))) if len(turn) else 0
+        numbers = {turn for *_, turn in turns if turn is not None}
+        self.gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
         self.seen = 0
 
     def inserted(self) -> Iterator[tuple]:
@@ -183,6 +185,9 @@ def conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Conversatio
     now = None
     for batch in batches:
         keys, texts = batch["key"].to_numpy(), batch["has_text"].to_numpy()
+        turn = [t if there else None for t, there in zip(batch["turn"].tolist(), batch["has_turn"])]
+        turns = list(zip(batch["role"], batch["fault"].tolist(), batch["digest"], turn))
+        text = batch["text"].tolist()
         cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])) + 1
         for begin, end in zip([0, *cuts], [*cuts, len(batch)]):
             if begin == end:
@@ -191,13 +196,12 @@ def conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Conversatio
                 if now:
                     yield now, list(now.inserted()), True
                 now = Conversation(keys[begin])
-            part = batch.iloc[begin:end]
             if not texts[begin]:
-                now.parts.append(part[["role", "fault", "digest", "turn", "has_turn"]])
+                now.turns += turns[begin:end]
                 continue
             if now.edits is None:
                 now.plan()
-            yield now, list(now.edited(part["role"], part["text"])), False
+            yield now, list(now.edited([role for role, *_ in turns[begin:end]], text[begin:end])), False
     if now:
         yield now, list(now.inserted()), True
 
@@ -267,8 +271,7 @@ def repair_summary(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn
                     text_hash.update(f"{chr(10) if lines else ''}{role}:{text}".encode("utf-8", "replace"))
                     lines += 1
             if last:
-                faults = np.bincount(c.faults, minlength=4).tolist()
-                rows.append((c.key, c.gaps, *faults[1:], c.illegal, c.cost, c.edits, text_hash.hexdigest()))
+                rows.append((c.key, c.gaps, *map(c.faults.count, (BLANK, DUPLICATE, TRUNCATED)), c.illegal, c.cost, c.edits, text_hash.hexdigest()))
                 lines, text_hash = 0, hashlib.sha256()
             if len(rows) >= 1000:
                 yield pd.DataFrame(rows, columns=names)
