@@ -28,7 +28,7 @@ from larder.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TRAINING_ROWS = 4000  # labelled documents that the model is fitted on, at most
-TRAINING_LINES = 256  # longer documents are scored, but not trained on
+TRAINING_LINES = 256  # lines in a row that a document is trained on, at most
 KEEP_AT = 0.3
 N_CLASSES, N_OWN = 7, 9
 CHUNK = 512  # documents whose chains are run together
@@ -111,14 +111,21 @@ def _badness(features: list[np.ndarray], sizes: list[np.ndarray], weights: np.nd
 
 
 def fit_lines(texts: list[str], good: np.ndarray, steps: int = 250, decay: float = 1e-3) -> LineModel:
-    """Fit the chain to documents labelled good (1) or bad (0).  Without both
+    """Fit the chain to documents labelled good (1) or bad (0)."""
+    return fit_features([line_features(text) for text in texts], good, steps, decay)
+
+
+def fit_features(
+    lines: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, steps: int = 250, decay: float = 1e-3
+) -> LineModel:
+    """Fit the chain to the line features of labelled documents.  Without both
     labels nothing can be learnt, and every text scores the share of good
     documents (a half without any)."""
     good = np.asarray(good, float)
     if len(set(good)) < 2:
         share = (good.sum() + 0.5) / (len(good) + 1)
         return LineModel(np.zeros(3 * N_OWN), np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
-    features, sizes = zip(*map(line_features, texts), strict=True)
+    features, sizes = zip(*lines, strict=True)
     x, lengths = np.vstack(features), np.array([len(s) for s in sizes])
     starts = np.cumsum(lengths) - lengths
     # Both labels weigh the same in total.
@@ -174,10 +181,23 @@ def quality_score(text: str | Column, model: LineModel) -> Column:
 
 def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LineModel:
     """Fit the line model to a bounded sample of the labelled documents outside
-    the held-out fold."""
-    sample = training_sample(docs, labels, "quality", rows)
-    short = sample.where(F.regexp_count("text", F.lit("\n")) < TRAINING_LINES).toPandas()
-    return fit_lines(short["text"].tolist(), short["label"].to_numpy())
+    the held-out fold.  Of a document with more than ``TRAINING_LINES`` lines, so
+    many in a row are taken, from anywhere in it.  The driver gets the lines'
+    features, not the texts."""
+
+    @F.pandas_udf("features binary, sizes binary")
+    def window(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for text in texts:
+            features, sizes = line_features(text or "")
+            spare = max(0, len(sizes) - TRAINING_LINES)
+            part = slice(start := int(sizes.sum()) % (spare + 1), start + TRAINING_LINES)
+            found.append((features[part].astype(np.float64).tobytes(), sizes[part].astype(np.int64).tobytes()))
+        return pd.DataFrame(found, columns=["features", "sizes"])
+
+    sample = training_sample(docs, labels, "quality", rows).select("label", window("text").alias("w")).select("label", "w.*").collect()
+    lines = [(np.frombuffer(r.features).reshape(-1, 3 * N_OWN), np.frombuffer(r.sizes, np.int64)) for r in sample]
+    return fit_features(lines, np.array([r.label for r in sample]))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
