@@ -30,11 +30,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 # documents.  Short lines recur by chance, long ones don't: the ratio is halved
 # for each 8 bytes, to 50 documents in a million at 80 bytes and none at 200.
 HALVED_BY = 8
+# Passages that fewer documents share are left to the search for near duplicates.
+LEAST_DOCUMENTS = 5
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that their source repeats."""
-    cleaned = drop_boilerplate(docs, halved_by=HALVED_BY)
+    """All documents, without the lines that their source repeats.  One document
+    keeps each line, so no text disappears from the corpus.  Null and empty texts
+    stay as they are, and repeated rows keep the same lines."""
+    cleaned = drop_boilerplate(docs, least_pages=LEAST_DOCUMENTS, halved_by=HALVED_BY, keep_first=True)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
