@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import tokens
+from larder.workspace import new_folder
 
 
 def _text(col: str | Column) -> Column:
@@ -46,6 +47,39 @@ def word_counts(df: DataFrame, text: str | Column = "value") -> DataFrame:
     return tokenize(df, text).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_pairs(
+    lines: DataFrame, text: str | Column = "value", least: int = 5, least_score: float = 10.83
+) -> DataFrame:
+    """Neighbouring words that meet more often than chance explains: ``word,
+    next_word, count, score``, the log-likelihood ratio of the pair's 2 x 2 table.
+
+    Returned are pairs with ``least`` occurrences and ``least_score`` or more; 10.83
+    is passed by chance once in a thousand.  Pairs are added up in each task before
+    the shuffle, and totals per word come from these sums."""
+    words = lines.select(tokens(text).alias("words")).where(F.size("words") > 1)
+    each = F.arrays_zip(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1))
+    folder = new_folder(lines.sparkSession, "word-pairs")
+    words.select(F.inline(each)).toDF("word", "next_word").groupBy("word", "next_word").count().write.parquet(folder)
+    pairs = lines.sparkSession.read.parquet(folder)
+    total = pairs.agg(F.sum("count")).first()[0] or 0
+    begins = pairs.groupBy("word").agg(F.sum("count").alias("begins"))
+    ends = pairs.groupBy("next_word").agg(F.sum("count").alias("ends"))
+    joined = pairs.where(F.col("count") >= least).join(begins, "word").join(ends, "next_word")
+    both, begin, end, every = F.col("count"), F.col("begins"), F.col("ends"), F.lit(float(total))
+
+    def part(count: Column, row: Column, column: Column) -> Column:
+        return F.when(count > 0, count * F.log(count * every / (row.cast("double") * column))).otherwise(0.0)
+
+    score = 2 * (
+        part(both, begin, end)
+        + part(begin - both, begin, every - end)
+        + part(end - both, every - begin, end)
+        + part(every - begin - end + both, every - begin, every - end)
+    )
+    telling = joined.where(both * every > begin.cast("double") * end).withColumn("score", score)
+    return telling.where(F.col("score") >= least_score).select("word", "next_word", "count", "score")
+
+
 def word_count(df: DataFrame, text: str | Column = "value") -> DataFrame:
     """The word-count job: counts in count-then-word order."""
     return frequency_order(word_counts(df, text))

@@ -37,6 +37,11 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.corpus_stats(_lines(spark, tables_dir), "value")
 
 
+def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words that belong together, such as names and set phrases."""
+    return words.word_pairs(_lines(spark, tables_dir), "value")
+
+
 def word_count_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies per source file."""
     return words.word_counts_by(_lines(spark, tables_dir), "doc", "value")
@@ -140,3 +145,23 @@ WORD_COUNT_PRODUCT_NAMES_SQL = (
     + _duck_words("product_name", f"({NUTRITION_CLEAN_SQL})")
     + ") GROUP BY word"
 )
+
+WORD_PAIRS_SQL = f"""
+WITH w AS (SELECT list_filter({duck_tokens('value')}, lambda x: x <> '') AS t FROM text_lines),
+each AS (SELECT unnest(t[:-2]) AS word, unnest(t[2:]) AS next_word FROM w WHERE len(t) > 1),
+pairs AS (SELECT word, next_word, count(*)::DOUBLE AS a FROM each GROUP BY ALL),
+counts AS (
+  SELECT word, next_word, a, sum(a) OVER (PARTITION BY word) AS r, sum(a) OVER (PARTITION BY next_word) AS c,
+         (SELECT sum(a) FROM pairs) AS n
+  FROM pairs
+),
+cells AS (
+  SELECT word, next_word, a, r * c / n AS e,
+         unnest([a, r - a, c - a, n - r - c + a]) AS x,
+         unnest([r * c / n, r * (n - c) / n, (n - r) * c / n, (n - r) * (n - c) / n]) AS expected
+  FROM counts
+)
+SELECT word, next_word, a::BIGINT AS count, 2 * sum(CASE WHEN x > 0 THEN x * ln(x / expected) ELSE 0 END) AS score
+FROM cells GROUP BY word, next_word, a, e
+HAVING a >= 5 AND a > e AND score >= 10.83
+"""
