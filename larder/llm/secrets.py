@@ -4,19 +4,24 @@ Known shapes (assignments to a password or token, cloud access keys, long hex
 strings) are found by pattern.  Other long strings of letters and digits are
 put through a battery of randomness tests against the alphabet their
 characters suggest: a chi-squared test of uniform use, a runs test and a
-serial-correlation test.  A string in which structure is discovered is an
-identifier or a path; one in which none is found is reported as random.  The
-discoveries are controlled together over the whole corpus: a
-Benjamini-Hochberg threshold on p-values weighted by length, since a longer
-string gives the tests more to find.  However long it is, a string counts as
-structured only if its own p-value is small.
+serial-correlation test.  Random strings have p-values of any size, identifiers
+and paths have small ones.
+
+Which p-values are reported is controlled over the whole corpus, for strings of
+each length class on their own, since a short string gives the tests less to find.
+Half of the random strings have p-values above a half, where hardly any identifier
+is.  That tells how many random strings there are, and so how many of the strings
+above any lower limit are false alarms; the limit is the lowest that keeps their
+share small.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.tables import stored
@@ -26,7 +31,7 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # Strings worth testing: long runs of the characters that encodings use.
-CODED = r"[A-Za-z0-9+/_-]{20,}"
+CODED = r"[A-Za-z0-9+/_\x01-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Encodings tried in turn: the characters of each, in the order of their values.
@@ -34,26 +39,71 @@ BASE62 = UPPER + LOWER + DIGITS
 ALPHABETS = (
     DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, BASE62, BASE62 + "+/", BASE62 + "-_", BASE62 + "+/-_"
 )
-LEVEL = 0.05
+# Letters that words use most.  Case, digits and these letters make the cells of
+# the chi-squared test: single characters would be too many for a short string.
+COMMON = "aeilnorst"
+CELLS = (DIGITS, "".join(c for c in LOWER if c in COMMON), "".join(c for c in LOWER if c not in COMMON), UPPER, "+/-_")
 SPANS = "array<struct<start:long,kind:int,end:long,value:string>>"
+LEVEL = 0.05  # share of false alarms among the reported random strings, at most
+LIMITS = (0.002, 0.5)  # range of the p-value above which strings are reported
+STEPS = 20  # limits tried for each power of ten
+FILLED = "\x01"  # stands for the characters of an assignment
+BLOCK = 256  # numbers that are summed up at a time
+
+
+def running_sums(numbers: Column) -> Column:
+    """Sums of an array's numbers up to each of them.
+
+    Arrays can only grow by copying, so blocks are summed up first: the time stays in
+    proportion to the numbers for texts with many thousands of matches."""
+    grow = lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x))
+    zero = F.array(F.lit(0).cast("long"))
+
+    def within(all_numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(all_numbers, i, BLOCK), zero, grow))
+
+    def joined(blocks: Column) -> Column:
+        before = F.aggregate(blocks, zero, lambda sums, block: grow(sums, F.element_at(block, -1)))
+        pairs = F.arrays_zip(blocks.alias("sums"), F.slice(before, 1, F.size(blocks)).alias("before"))
+        return F.flatten(F.transform(pairs, lambda p: F.transform(F.slice(p["sums"], 2, BLOCK), lambda x: x + p["before"])))
+
+    return bound(bound(numbers, within), joined)
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, also for inner functions."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def spans_of(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost non-overlapping matches as an array of ``start`` (code points),
     ``kind``, ``end`` (exclusive) and ``value``: the lengths of the matches and
     of the pieces between them give the positions."""
+
+    def spans(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        sizes = F.zip_with(gaps, found, lambda gap, value: (F.length(gap) + F.length(value)).cast("long"))
+        return F.zip_with(running_sums(sizes), found, lambda end, value: F.struct(
+            (end - F.length(value)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value")
+        ))
+
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
+    return F.when(text.rlike(pattern), bound(found, spans)).otherwise(F.array().cast(SPANS))
+
+
+def is_assigned(match: Column) -> Column:
+    """Whether an assignment's value is long enough for a secret."""
+    return F.length(F.regexp_extract(match, ASSIGN, 1)) >= 6
 
-    def step(done: Column, match: Column) -> Column:
-        start = done["at"] + F.length(match["gap"])
-        end = start + F.length(match["value"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.cast("long").alias("at"), F.concat(done["spans"], F.array(span)).cast(SPANS).alias("spans"))
 
-    none = F.array().cast(SPANS)
-    begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(steps, begin, step)["spans"]).otherwise(none)
+def without_assignments(text: Column) -> Column:
+    """The text with every character of an assigned secret replaced by ``FILLED``."""
+    clear = F.translate(text, FILLED, " ")
+    found = F.regexp_extract_all(clear, F.lit(ASSIGN), F.lit(0))
+    covered = F.transform(found, lambda m: F.when(is_assigned(m), F.repeat(F.lit(FILLED), F.length(m))).otherwise(m))
+    pieces = F.zip_with(F.split(clear, ASSIGN, -1), covered, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
+    return F.when(clear.rlike(ASSIGN), F.array_join(pieces, "")).otherwise(clear)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -77,10 +127,15 @@ def structure_p_value(value: Column) -> Column:
     def tests(x: Column) -> Column:
         v, n, size, text = x["v"], x["n"], x["size"], x["text"]
         total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, y: s + y)
-        squares = total(F.transform(F.array_distinct(F.split(text, "")), lambda c: F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0))))
-        free = size - 1
+        # Cells that the alphabet has, with the part of it that each holds.
+        cells = F.filter(F.array(*[
+            F.struct((F.length(alphabet) - F.length(F.translate(alphabet, c, ""))).alias("part"), (n - F.length(F.translate(text, c, ""))).alias("held"))
+            for c in CELLS
+        ]), lambda c: c["part"] > 0)
+        free = F.size(cells) - 1
+        squares = total(F.transform(cells, lambda c: F.pow(c["held"] - n * c["part"] / size, F.lit(2.0)) * size / (n * c["part"])))
         # Chi-squared, by the Wilson-Hilferty cube root.
-        chi = (F.pow((squares * size / n - n) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
+        chi = (F.pow(squares / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
         pairs = F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"), F.slice(v, 2, F.size(v) - 1).alias("b"))
         high = lambda y: (y * 2 >= size).cast("double")
         changes = total(F.transform(pairs, lambda p: F.abs(high(p["a"]) - high(p["b"]))))
@@ -95,26 +150,28 @@ def structure_p_value(value: Column) -> Column:
     return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), tested)
 
 
-def discovery_threshold(candidates: DataFrame, level: float = LEVEL) -> float:
-    """Largest weighted p-value that counts as a discovery of structure when at
-    most ``level`` of the discoveries may be false; 0 if there is none.
-
-    ``candidates`` has ``p`` and ``length``; a p-value is divided by its
-    string's length relative to the mean, but one above ``level`` is never a
-    discovery.  Only counts per step of p (a
-    hundredth of a power of ten) are ordered, never the strings."""
-    mean = candidates.agg(F.avg("length")).first()[0]
-    if mean is None:
-        return 0.0
-    weighted = F.when(F.col("p") > level, F.lit(1.0)).otherwise(F.col("p") * mean / F.col("length"))
-    step = F.greatest(F.ceil(100 * F.log10(F.greatest(weighted, F.lit(1e-30)))), F.lit(-3000))
-    counts = candidates.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"))
-    ranked = counts.select(
-        "step", F.sum("n").over(Window.orderBy("step")).alias("rank"), F.sum("n").over(Window.partitionBy()).alias("m")
-    )
-    found = ranked.where(F.pow(F.lit(10.0), F.col("step") / 100) <= level * F.col("rank") / F.col("m"))
-    best = found.agg(F.max("step")).first()[0]
-    return 0.0 if best is None else math.pow(10.0, best / 100) / mean
+def length_class(length: Column) -> Column:
+    """Lengths within a factor of about 1.4 share a class."""
+    return F.floor(2 * F.log2(length)).cast("int")
+
+
+def report_limits(candidates: DataFrame, level: float = LEVEL) -> dict[int, float]:
+    """For each length class, the p-value from which its strings are reported.
+
+    ``candidates`` has ``p`` and ``length``.  Only counts for each class and step of p
+    leave the executors, never the strings."""
+    low, high = (round(STEPS * math.log10(x)) for x in LIMITS)
+    step = F.greatest(F.floor(STEPS * F.log10(F.greatest(F.col("p"), F.lit(1e-30)))), F.lit(low - 1)).cast("int")
+    counts, limits = defaultdict(Counter), {}
+    for row in candidates.groupBy(length_class(F.col("length")).alias("class"), step.alias("step")).count().collect():
+        counts[row["class"]][row.step] = row["count"]
+    for name, steps in counts.items():
+        above = lambda limit: sum(n for s, n in steps.items() if s >= limit)
+        random = above(high) / (1 - 10 ** (high / STEPS))
+        # Strings beyond the expected random ones, as far as chance doesn't explain them.
+        false = lambda limit: above(limit) - random * (1 - 10 ** (limit / STEPS)) - 2 * math.sqrt(above(limit))
+        limits[name] = 10 ** (next(s for s in range(low, high + 1) if s == high or false(s) <= level * above(s)) / STEPS)
+    return limits
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", level: float = LEVEL) -> DataFrame:
@@ -126,20 +183,21 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     returned.
     """
     column = F.coalesce(F.col(text), F.lit(""))
-    assigned = F.filter(
-        spans_of(column, ASSIGN, 0), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 6
-    )
+    assigned = F.filter(spans_of(column, ASSIGN, 0), lambda s: is_assigned(s["value"]))
     known = F.concat(assigned, spans_of(column, ACCESS, 1), spans_of(column, HEX, 2))
-    scanned = docs.select(F.col(doc_id), known.alias("known"), spans_of(column, CODED, 3).alias("coded"))
-    apart = F.filter("coded", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    coded = bound(without_assignments(column), lambda rest: spans_of(rest, CODED, 3))
+    apart = F.filter(coded, lambda c: ~c["value"].rlike(f"{FILLED}|{ACCESS}|{HEX}"))
     tested = F.transform(
         apart, lambda c: F.struct(c.alias("span"), structure_p_value(c["value"]).alias("p"), F.length(c["value"]).alias("length"))
     )
     kept = stored(
-        scanned.select(doc_id, "known", F.filter(tested, lambda c: c["p"].isNotNull()).alias("coded")), "secret-spans"
+        docs.select(F.col(doc_id), known.alias("known"), F.filter(tested, lambda c: c["p"].isNotNull()).alias("coded")), "secret-spans"
+    )
+    limits = report_limits(kept.select(F.explode("coded").alias("c")).select("c.p", "c.length"), level)
+    reported = lambda c: c["p"] >= reduce(
+        lambda rest, of: F.when(length_class(c["length"]) == of[0], F.lit(of[1])).otherwise(rest), limits.items(), F.lit(1.0)
     )
-    limit = discovery_threshold(kept.select(F.explode("coded").alias("c")).select("c.p", "c.length"), level)
-    random = F.transform(F.filter("coded", lambda c: (c["p"] > level) | (c["p"] / c["length"] > limit)), lambda c: c["span"])
+    random = F.transform(F.filter("coded", reported), lambda c: c["span"])
     return kept.select(doc_id, F.array_sort(F.concat("known", random)).alias("spans"))
 
 
