@@ -65,7 +65,9 @@ def minwise_runs(name: Column) -> Column:
 
 
 def alike(a: Column, b: Column) -> Column:
-    return F.levenshtein(a, b) * PART <= F.greatest(F.length(a), F.length(b))
+    # With a limit, the work on long names that differ stays small.
+    limit = F.floor(F.greatest(F.length(a), F.length(b)) / PART).cast("int")
+    return F.call_function("levenshtein", a, b, limit) >= 0
 
 
 def name_links(names: DataFrame) -> DataFrame:
@@ -81,7 +83,9 @@ def name_links(names: DataFrame) -> DataFrame:
         return found.where("piece IS NOT NULL")
 
     def meet(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.join(b, ["scope", "piece"]).where("a <> b").where(alike(F.col("a_name"), F.col("b_name"))).select("a", "b")
+        # Names have many pieces each, so a side is far larger than the table that its size
+        # is estimated from; it must not be sent whole to every worker.
+        return a.join(b.hint("merge"), ["scope", "piece"]).where("a <> b").where(alike(F.col("a_name"), F.col("b_name"))).select("a", "b")
 
     name = F.col("name")
     runs = pieces(long, minwise_runs(name), "a")

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from larder.operators.similar_names import same_names
+from larder.operators.similar_names import name_links, same_names, saved
 
 
 def distance(a, b):
@@ -45,3 +45,10 @@ def test_groups_equal_all_pairs(spark):
     found = {r.code: (r.group_code, r.group_size) for r in same_names(table, "code", F.col("name"), F.col("scope")).collect()}
     assert found == {code: (f, sizes[f]) for code, f in first.items() if sizes[f] > 1}
     assert same_names(table.limit(0), "code", F.col("name"), F.col("scope")).count() == 0
+
+
+def test_pieces_are_never_sent_whole_to_every_worker(spark):
+    names = spark.createDataFrame([("1", "a", "some short name"), ("2", "a", "some short names")], "node string, scope string, name string")
+    links = name_links(saved(names, "names"))
+    assert {frozenset(r) for r in links.collect()} == {frozenset("12")}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
