@@ -94,3 +94,17 @@ def test_small_side_broadcast_only_within_bounds(spark):
         assert join_small(big, small, "k", row_limit=5).count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_export_versions_count_each_row_once(spark, scratch_dir):
+    measures = ["energy_kcal_100g", "fat_100g", "carbohydrates_100g", "sugars_100g", "proteins_100g", "salt_100g"]
+    rows = [
+        ("a", "1", "5", None), ("a", "2", None, "5"),  # the same value in another column is a change
+        ("b", "1", "5", "5"), ("b", "1", "5", "5"), ("b", None, "5", "5"),
+        ("c", "1", "5", "5"), ("d", None, None, None), ("d", None, None, None),
+    ]
+    table = spark.createDataFrame(rows, "code string, last_modified_t string, energy_kcal_100g string, fat_100g string")
+    table.selectExpr("*", *[f"cast(NULL AS string) {m}" for m in measures[2:]]).write.parquet(f"{scratch_dir}/product_export.parquet")
+    found = products.export_versions(spark, scratch_dir)
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 2, True), ("b", 3, 1, False), ("d", 2, 0, False)}
+    assert "Expand" not in _plan(found)
