@@ -108,3 +108,10 @@ def test_export_versions_count_each_row_once(spark, scratch_dir):
     found = products.export_versions(spark, scratch_dir)
     assert {tuple(r) for r in found.collect()} == {("a", 2, 2, True), ("b", 3, 1, False), ("d", 2, 0, False)}
     assert "Expand" not in _plan(found)
+
+
+def test_large_training_tables_get_few_partitions():
+    from larder.operators.partitioning import training_partitions
+
+    megabyte = 1024 * 1024
+    assert [training_partitions(size * megabyte) for size in (0, 3, 96, 3000, 30_000)] == [1, 2, 48, 48, 469]
