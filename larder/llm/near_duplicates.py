@@ -10,7 +10,8 @@ two children, so that a link at 0.8 is expected to survive in more than one, and
 their members begin further trees.  Small nodes are compared exhaustively: first by
 signatures, then, for what is left, by the full sets.  A large node that hardly
 shrinks when it branches holds mostly similar sets: it is cut into slices that a
-panel of its members connects.
+panel of its members connects.  Members that the panel leaves apart are then compared
+with all others of their node.
 
 Documents with equal sets are one class from the start, and groups of linked
 classes are connected from confirmed links only.  A node gives no pairs but at
@@ -225,8 +226,9 @@ def _confirm(similarity: float):
     return confirm
 
 
-def compared_nodes(classes: DataFrame, trees: int, similarity: float) -> DataFrame:
-    """``node, set_id``: the members of every node that is compared exhaustively.
+def compared_nodes(classes: DataFrame, trees: int, similarity: float) -> tuple[DataFrame, DataFrame | None]:
+    """``node, set_id``: the members of every node that is compared exhaustively; and
+    ``node, size, set_id``: those of the large nodes that were cut into slices, if any.
 
     ``trees`` trees begin with every set.  Sets that get into a node with more than
     ``NODE`` members also begin the remaining trees, whose roots use minwise tokens of
@@ -234,7 +236,7 @@ def compared_nodes(classes: DataFrame, trees: int, similarity: float) -> DataFra
     token = lambda at: F.substring("tokens", at * 4 + 1, 4)
     root = lambda t: F.xxhash64(F.lit(t), token(F.lit(2 * t)), token(F.lit(2 * t + 1)))
     begin = lambda numbers: F.array(*[F.struct(root(t).alias("node"), F.lit(None).cast("long").alias("parent")) for t in numbers])
-    reached, compared = classes.select("set_id", F.inline(begin(range(trees)))), []
+    reached, compared, cut = classes.select("set_id", F.inline(begin(range(trees)))), [], []
     for depth in range(DEPTH + 1):
         sizes = reached.groupBy("node").agg(F.count(F.lit(1)).alias("size"))
         large = stored(sizes.where(F.col("size") > NODE), "large-nodes")
@@ -247,7 +249,8 @@ def compared_nodes(classes: DataFrame, trees: int, similarity: float) -> DataFra
         marked = join_small(reached, large, "node")
         # Most members of a node that hardly shrinks are alike.
         whole = F.lit(depth == DEPTH) | F.coalesce(F.col("size") > similarity * F.col("parent"), F.lit(False))
-        compared.append(slices(marked.where(whole)))
+        cut.append(stored(marked.where(whole).select("node", "size", "set_id"), "cut-nodes"))
+        compared.append(slices(cut[-1]))
         parted = marked.where(~whole).groupBy("set_id").agg(F.collect_list(F.struct("node", "size")).alias("nodes"))
 
         def child(node: Column, i: int) -> Column:
@@ -259,7 +262,7 @@ def compared_nodes(classes: DataFrame, trees: int, similarity: float) -> DataFra
         if depth == 0:
             children = F.concat(children, begin(range(trees, POSITIONS // 2)))
         reached = stored(parted.join(classes, "set_id").select("set_id", F.inline(children)), "nodes")
-    return reduce(DataFrame.unionByName, compared)
+    return reduce(DataFrame.unionByName, compared), reduce(DataFrame.unionByName, cut) if cut else None
 
 
 def outside(reached: DataFrame, large: DataFrame) -> DataFrame:
@@ -291,6 +294,29 @@ def slices(nodes: DataFrame) -> DataFrame:
     ).select(F.xxhash64("node", "slice").alias("node"), "set_id")
 
 
+def left_apart(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, set_id``: nodes of at most about ``NODE`` members in which those of large
+    nodes (``node, size, set_id``) meet that the groups (``node, first``) don't connect.
+
+    In each large node, the members outside its largest group meet all members: a slice
+    of the ones and a slice of the others at a time."""
+    half = NODE // 2
+    known = groups.select(F.col("node").alias("set_id"), "first")
+    members = stored(nodes.join(known, "set_id", "left").select("node", "size", "set_id", F.coalesce("first", "set_id").alias("group")), "cut-groups")
+    counts = members.groupBy("node", "group").agg(F.count(F.lit(1)).alias("count"))
+    main = counts.groupBy("node").agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("all"))
+    main = main.select("node", "main.group", (F.col("all") - F.col("main.count")).alias("rest")).where("rest > 0")
+    dealt = join_small(members, stored(main.withColumnRenamed("group", "main"), "main-groups"), "node")
+    part = lambda seed, count: F.pmod(F.xxhash64(F.lit(seed), "node", "set_id"), count).cast("int")
+    parts = lambda count: F.sequence(F.lit(0), count - 1)
+    few, many = (F.ceil(F.col(c) / half).cast("int") for c in ("rest", "size"))
+    pair = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    visited = F.transform(parts(few), lambda i: pair(i, part(1, many)))
+    visiting = F.transform(parts(many), lambda j: pair(part(0, few), j))
+    places = F.when(F.col("group") == F.col("main"), visited).otherwise(F.array_union(visited, visiting))
+    return dealt.select("node", "set_id", F.inline(places)).select(F.xxhash64("node", "i", "j").alias("node"), "set_id")
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``node, first``: the smallest node that each node of the links ``a, b``
     is connected with.
@@ -336,6 +362,25 @@ def locator(doc_id: str, text: str) -> Column:
     return F.xxhash64(doc_id, text).alias("at")
 
 
+def confirmed_links(texts: DataFrame, classes: DataFrame, nodes: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """``a, b``: links that connect the similar sets of each node (``node, set_id``).  The
+    sets are worked out from ``texts`` (``at, text``)."""
+    needed = math.floor(POSITIONS * similarity - 4.5 * math.sqrt(POSITIONS * similarity * (1 - similarity)))
+    nodes = nodes.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
+    nodes = nodes.join(classes.select("set_id", "brief"), "set_id").select(F.explode("nodes").alias("node"), "set_id", "brief")
+    alike = nodes.repartition("node").sortWithinPartitions("node").mapInPandas(_alike(needed), "part long, set_id long, head long")
+    groups = candidate_groups(stored(alike.distinct(), "parts"))
+    # Each set is worked out once, where its text lies, with the groups that it goes to.
+    wanted = stored(classes.join(groups.groupBy("set_id").agg(F.collect_list("part").alias("parts")), "set_id").select("at", "parts"), "candidates")
+    # Repeated rows are found by one number, so one of them is enough.
+    texts = join_small(texts, wanted, "at").dropDuplicates(["at"])
+    sets = texts.select("parts", full_set("text", shingle).alias("s")).select(
+        F.explode("parts").alias("part"), F.xxhash64("s.key").alias("set_id"), "s.shingles"
+    )
+    links = sets.repartition("part").sortWithinPartitions("part", "set_id").mapInPandas(_confirm(similarity), "a long, b long")
+    return stored(links, "confirmed", TEXTS)
+
+
 def duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, similarity: float = SIMILARITY, trees: int = TREES
 ) -> tuple[DataFrame, DataFrame]:
@@ -351,20 +396,13 @@ def duplicate_groups(
         ).withColumn("set_id", F.xxhash64("key")),
         "classes",
     )
-    needed = math.floor(POSITIONS * similarity - 4.5 * math.sqrt(POSITIONS * similarity * (1 - similarity)))
-    nodes = compared_nodes(classes.select("set_id", "tokens"), trees, similarity).groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
-    nodes = nodes.join(classes.select("set_id", "brief"), "set_id").select(F.explode("nodes").alias("node"), "set_id", "brief")
-    alike = nodes.repartition("node").sortWithinPartitions("node").mapInPandas(_alike(needed), "part long, set_id long, head long")
-    groups = candidate_groups(stored(alike.distinct(), "parts"))
-    # Each set is worked out once, where its text lies, with the groups that it goes to.
-    wanted = stored(classes.join(groups.groupBy("set_id").agg(F.collect_list("part").alias("parts")), "set_id").select("at", "parts"), "candidates")
-    # Repeated rows are found by one number, so one of them is enough.
-    texts = join_small(docs.select(locator(doc_id, text), F.col(text).alias("text")), wanted, "at").dropDuplicates(["at"])
-    sets = texts.select("parts", full_set("text", shingle).alias("s")).select(
-        F.explode("parts").alias("part"), F.xxhash64("s.key").alias("set_id"), "s.shingles"
-    )
-    links = sets.repartition("part").sortWithinPartitions("part", "set_id").mapInPandas(_confirm(similarity), "a long, b long")
-    links = stored(links, "confirmed", TEXTS)
+    texts = docs.select(locator(doc_id, text), F.col(text).alias("text"))
+    nodes, cut = compared_nodes(classes.select("set_id", "tokens"), trees, similarity)
+    links = confirmed_links(texts, classes, nodes, shingle, similarity)
+    if cut is not None and not cut.isEmpty():
+        apart = stored(left_apart(cut, connect(links)), "left-apart")
+        if not apart.isEmpty():
+            links = links.unionByName(confirmed_links(texts, classes, apart, shingle, similarity))
     linked = classes.select("key", "id", "copies", F.col("set_id").alias("node")).join(connect(links), "node", "left")
     together = stored(linked.where("first IS NOT NULL OR copies > 1").select("key", "id", F.coalesce("first", "node").alias("group")), "grouped")
     heads = together.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("head"))
