@@ -7,6 +7,7 @@ import datetime as dt
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,13 @@ def test_nearest_rows_match_brute_force_across_cells(spark):
     assert (a != b).all() and np.allclose(true[a, b], found.distance, atol=1e-9)
 
 
+def test_visitors_bring_back_only_points_within_reach():
+    rows = [(0, False, i, [float(i)], np.inf) for i in range(5)] + [(0, True, 8, [8.0], 4.5), (0, True, 9, [9.0], 4.5)]
+    batch = pd.DataFrame(rows, columns=["cell", "visit", "point", "x", "reach"])
+    found = pd.concat(neighbours._compare(3, 1)(iter([batch])))
+    assert found.values.tolist() == [[8, [{"distance": 4.0, "id": 4}]]]
+
+
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_nearest_rows_of_tiny_tables(spark, n):
     rows = spark.createDataFrame([(f"k{i}", float(i // 2)) for i in range(n)], "code string, a double")
