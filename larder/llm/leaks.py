@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.tables import key_of, stored
 from larder.operators.joins import join_small
+from larder.operators.partitioning import computed_once
 from larder.sources.tables import read_table
 
 WINDOW = 8
@@ -39,7 +40,9 @@ NAME = r"(?<=[\p{Ll},;] )(\p{Lu}[\p{L}\p{M}]+)"
 UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{31F0}-\x{31FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 # Any other capitalised word, as at the beginning of a sentence: a name or not.
 OPENING = rf"(?<![\p{{L}}\p{{M}}\x01])(\p{{Lu}}[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+)"
-TOKEN = rf"[0123]\x01[^\x02]*\x02|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+"
+# The range before the first unspaced character spares most letters the longer test.
+SPACED = rf"[\p{{L}}\p{{M}}&&[\x{{0}}-\x{{DFF}}[^{UNSPACED}]]]"
+TOKEN = rf"{SPACED}+|[0123]\x01[^\x02]*\x02|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
 
 
 def template_tokens(text: str, values: bool = False) -> Column:
@@ -67,12 +70,29 @@ def _as_names(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.when(_opening(t), F.lit("2\x01\x02")).otherwise(t))
 
 
-def _hashes(tokens: Column, size: int) -> Column:
-    starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(1), F.size(tokens) - size + 1))
-    return F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, size))), F.array().cast("array<bigint>"))
+def _hashes(tokens: Column, size: int, step: int = 1) -> Column:
+    """Hashes of the runs of ``size`` tokens that begin at multiples of ``step``."""
+    starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(0), F.size(tokens) - size, F.lit(step)))
+    run = lambda i: F.xxhash64(*[F.get(tokens, i + j) for j in range(size)])
+    return F.coalesce(F.transform(starts, run), F.array().cast("array<bigint>"))
 
 
-def _slotted(texts: DataFrame, keep: list[str], sizes: list[int], window: int) -> DataFrame:
+def _runs(texts: DataFrame, keep: list[str], sizes: list[int], every: bool) -> DataFrame:
+    """``keep`` and ``run``: hashes of runs a little shorter than windows of the
+    ``sizes``, with opening words as words and as names.
+
+    Runs begin at ``every`` token or at multiples of a step.  A run is shorter than
+    its window by one less than the step, so each window holds one of the latter."""
+    tokens = texts.select(*keep, template_tokens("text").alias("tokens"))
+    tokens = tokens.select(*keep, _as_words(F.col("tokens")).alias("words"), _as_names(F.col("tokens")).alias("names"))
+    steps = [(n, max(1, (n + 1) // 3)) for n in sizes]
+    runs = [_hashes(F.col(c), n - step + 1, 1 if every else step) for n, step in steps for c in ("words", "names")]
+    return tokens.select(*keep, F.explode(F.concat(*runs)).alias("run"))
+
+
+def _slotted(
+    texts: DataFrame, keep: list[str], sizes: list[int], window: int, templates: DataFrame | None = None
+) -> DataFrame:
     """One row per window of each of the ``sizes``: ``keep``, ``position``,
     ``template`` (hash of its template), ``hash``, ``slots`` and ``plain``.
 
@@ -81,7 +101,8 @@ def _slotted(texts: DataFrame, keep: list[str], sizes: list[int], window: int) -
     covers those too.
 
     Windows with opening words come a second time with these as names, if a third
-    of ``window`` is words even then."""
+    of ``window`` is words even then.  With ``templates`` only windows of these
+    come at all."""
     marked = texts.select(*keep, template_tokens("text", values=True).alias("marked"))
     readings = marked.select(*keep, F.posexplode(F.array(_as_words(F.col("marked")), F.col("marked"))).alias("named", "valued"))
     tokens = readings.withColumn(
@@ -90,18 +111,22 @@ def _slotted(texts: DataFrame, keep: list[str], sizes: list[int], window: int) -
     windows = lambda n: F.transform(
         _hashes(F.col("tokens"), n), lambda h, i: F.struct(i.alias("position"), F.lit(n).alias("length"), h.alias("template"))
     )
-    own = F.slice("valued", F.col("position") + 1, F.col("length"))
+    cut = tokens.select(*keep, "named", "valued", F.inline(F.concat(*[windows(n) for n in sizes]))).select(
+        *keep, "named", "position", "template", F.slice("valued", F.col("position") + 1, F.col("length")).alias("own")
+    )
+    if templates is not None:
+        cut = join_small(cut, templates, "template", "left_semi")
     value = lambda t: F.when(_opening(t), F.concat(F.lit("2"), F.substring(t, F.lit(2), F.length(t)))).otherwise(t)
     placed = F.transform(
-        own, lambda t, i: F.struct((F.col("position") + i).alias("place"), value(t).alias("value"), _opening(t).alias("opening"))
+        "own", lambda t, i: F.struct((F.col("position") + i).alias("place"), value(t).alias("value"), _opening(t).alias("opening"))
     )
-    words = F.col("length") - F.size("slots")
+    words = F.size("own") - F.size("slots")
+    slots = F.filter(placed, lambda t: F.contains(t["value"], F.lit("\x01"))).alias("slots")
     return (
-        tokens.select(*keep, "named", "valued", F.inline(F.concat(*[windows(n) for n in sizes])))
-        .withColumn("slots", F.filter(placed, lambda t: F.contains(t["value"], F.lit("\x01"))))
+        computed_once(cut, [*keep, "named", "position", "template", "own"], [slots])
         .where((F.col("named") == 0) | (F.exists("slots", lambda t: t["opening"]) & (words * 3 >= window)))
         .withColumn("plain", (F.col("named") == 0) & (words * 2 > window))
-        .withColumn("hash", F.when(F.col("plain") | (F.col("named") == 1), F.col("template")).otherwise(F.xxhash64(own)))
+        .withColumn("hash", F.when(F.col("plain") | (F.col("named") == 1), F.col("template")).otherwise(F.xxhash64("own")))
         .select(*keep, "position", "template", "hash", "slots", "plain")
     )
 
@@ -155,21 +180,21 @@ def find_leaks(
     length = F.least(F.size(template_tokens("text")), F.lit(window))
     lengths = items.select("*", length.alias("tokens")).where("tokens > 0")
     sizes = sorted(r[0] for r in lengths.select("tokens").distinct().collect()) or [window]
-    known = None
+    known = runs = None
     for size in sizes:
-        part = _slotted(lengths.where(F.col("tokens") == size), ["item_id"], [size], window)
+        those = lengths.where(F.col("tokens") == size)
+        part, part_runs = _slotted(those, ["item_id"], [size], window), _runs(those, [], [size], every=True)
         known = part if known is None else known.unionByName(part)
+        runs = part_runs if runs is None else runs.unionByName(part_runs)
     known = stored(known, "item-windows")
     texts = docs.select(F.col(doc_id).alias("doc_id"), key_of(doc_id).alias("id_key"), F.col(text).alias("text"))
-    # All windows of all documents meet the benchmark's templates; whatever else
-    # is needed is worked out only for documents with a hit.
-    tokens = texts.select("id_key", template_tokens("text").alias("tokens"))
-    tokens = tokens.select("id_key", _as_words(F.col("tokens")).alias("words"), _as_names(F.col("tokens")).alias("names"))
-    both = [F.array_union(_hashes(F.col("words"), n), _hashes(F.col("names"), n)) for n in sizes]
-    hashes = tokens.select("id_key", F.explode(F.concat(*both)).alias("template"))
-    hits = join_small(hashes, known.select("template").distinct(), "template").select("id_key").distinct()
-    suspects = join_small(texts, stored(hits, "leak-hits"), "id_key").withColumn("text_hash", F.xxhash64("text"))
-    suspects = _slotted(suspects, ["doc_id", "text_hash"], sizes, window).select(
+    # A window can only be known if each run in it is, so a few runs of every document
+    # meet those of the benchmark; windows are worked out only for documents with a hit.
+    hits = join_small(_runs(texts, ["id_key"], sizes, every=False), stored(runs.distinct(), "item-runs"), "run")
+    hits = stored(hits.select("id_key").distinct(), "leak-hits")
+    suspects = join_small(texts, hits, "id_key").withColumn("text_hash", F.xxhash64("text"))
+    templates = known.select("template").distinct()
+    suspects = _slotted(suspects, ["doc_id", "text_hash"], sizes, window, templates).select(
         "doc_id", "text_hash", "hash", F.col("position").alias("at"), F.col("slots").alias("own")
     )
     # Slots are told apart by their place in the item, since windows overlap.
